@@ -13,7 +13,7 @@ DEFAULT_TOLERANCE_MINUTES = 15
 
 
 def _is_submission():
-    return F.col("event_type").isin(*SUBMISSION_TYPES)
+    return F.coalesce(F.col("event_type").isin(*SUBMISSION_TYPES), F.lit(False))
 
 
 def session_starts(events: DataFrame) -> DataFrame:
