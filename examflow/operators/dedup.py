@@ -15,8 +15,14 @@ DEDUP_KEY = ("student_id", "event_id")
 
 
 def keep_first(df: DataFrame, key: tuple[str, ...], order: list[Column]) -> DataFrame:
-    """One row per key: the first under ``order``."""
-    w = Window.partitionBy(*key).orderBy(*order)
+    """One row per key: the first under ``order``.
+
+    The window is partitioned by a 64-bit hash of the key ahead of the key itself.
+    That does not change the groups, but it gives the sort a distinctive leading
+    value: ids such as 'S000000123' share their first bytes, so sorting on them
+    first leaves Spark's prefix comparison unable to decide.
+    """
+    w = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
