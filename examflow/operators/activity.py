@@ -226,3 +226,29 @@ def deadline_overrun_submissions(events: DataFrame, tests: DataFrame) -> DataFra
     return (joined.where(F.col("deadline_date").isNotNull() & (F.col("deadline_date") < day))
             .select("event_id", "student_id", "test_id", "session_id", "event_time",
                     "deadline_date", F.datediff(day, F.col("deadline_date")).alias("days_over")))
+
+
+def question_discrimination(events: DataFrame) -> DataFrame:
+    """Per question: how well first-answer correctness separates strong from weak
+    students of the test, as the point-biserial correlation between being right on
+    the question and the share of the student's other first answers on that test
+    that are right (the rest score, so the question is not correlated with itself).
+
+    Two aggregations (per student and test, then per question) and one join; no
+    group's rows are collected.
+    """
+    firsts = first_answers(events).where(F.col("first_correct").isNotNull()).select(
+        *TRIPLE, F.col("first_correct").cast("double").alias("_y"))
+    totals = firsts.groupBy("student_id", "test_id").agg(F.sum("_y").alias("_right"),
+                                                         F.count(F.lit(1)).alias("_answered"))
+    rest = (firsts.join(totals, ["student_id", "test_id"])
+            .where(F.col("_answered") > 1)
+            .withColumn("_rest", F.try_divide(F.col("_right") - F.col("_y"), F.col("_answered") - 1)))
+    out = rest.groupBy("test_id", "question_id").agg(
+        F.count(F.lit(1)).alias("students"), F.avg("_y").alias("correct_share"),
+        F.covar_pop("_y", "_rest").alias("_cov"), F.var_pop("_y").alias("_vy"),
+        F.var_pop("_rest").alias("_vr"))
+    spread = (F.col("_vy") > 0) & (F.col("_vr") > 0)
+    corr = F.when(spread, F.col("_cov") / F.sqrt(F.col("_vy") * F.col("_vr")))
+    return out.select("test_id", "question_id", "students", "correct_share",
+                      corr.alias("discrimination"))

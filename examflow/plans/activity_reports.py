@@ -82,3 +82,8 @@ def student_answer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def deadline_overrun_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.deadline_overrun_submissions(events_fact(spark, data_dir),
                                                  read_table(spark, data_dir, TEST_CATALOG))
+
+
+def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-biserial discrimination of each question from first answers."""
+    return activity.question_discrimination(events_fact(spark, data_dir))
