@@ -43,3 +43,16 @@ def text_error_kind(payload: Column) -> Column:
     head = F.regexp_extract(payload, r"^([^:\\\r\n]*)", 1)
     kind = F.trim(head)
     return F.when(payload.isNull() | (kind == ""), F.lit("unknown")).otherwise(kind)
+
+
+def spread_key(key: Column, usable: Column, spread: Column) -> tuple[Column, Column]:
+    """Join key and flag for a left join whose key may be null or unusable.
+
+    Usable rows keep their key with flag false. Other rows get ``spread`` (a
+    per-row value such as an event id) as key and flag true; the other side of the
+    join always has flag false, so they never match, and as their keys differ they
+    spread over all partitions instead of collecting in the partition of one null
+    key. One pass, no branch of the input.
+    """
+    ok = F.coalesce(usable, F.lit(False))
+    return F.when(ok, key).otherwise(spread), ~ok

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from examflow.functions.time import MICROS_PER_MINUTE, micros_between, utc_date, whole_seconds_between
-from examflow.functions.values import present
+from examflow.functions.values import present, spread_key
 
 SUBMISSION_TYPES = ("answer_submit", "answer_resubmit", "test_submit")
 DEFAULT_TTL_MINUTES = 30
@@ -28,16 +28,18 @@ def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINU
     """Each submission with its session's expiry time, whether it came later, how many
     whole seconds late and whether that is within the tolerance.
 
-    Session starts are aggregated first and joined by session id; submissions without
-    a session id skip the join (they cannot match), so they never pile up in the
-    partition of the null key.
+    The session start comes from a window over the session id in the same pass as
+    the events (no second read, no join). Events without a session id are keyed by
+    their own event id instead, so they never pile up in the partition of the null
+    key and see no session start.
     """
-    subs = events.where(_is_submission())
-    starts = session_starts(events)
-    keyed = subs.where(present(F.col("session_id")))
-    unkeyed = subs.where(~present(F.col("session_id")) | F.col("session_id").isNull())
-    joined = keyed.join(starts, "session_id", "left").unionByName(
-        unkeyed.withColumn("_start", F.lit(None).cast("timestamp")))
+    key, unusable = spread_key(F.col("session_id"), present(F.col("session_id")), F.col("event_id"))
+    keyed = events.withColumn("_k", key).withColumn("_n", unusable)
+    session = Window.partitionBy(F.xxhash64("_k", "_n"), "_k", "_n")
+    is_start = ((F.col("event_type") == "session_start") & present(F.col("session_id"))
+                & F.col("event_time").isNotNull())
+    joined = (keyed.withColumn("_start", F.min(F.when(is_start, F.col("event_time"))).over(session))
+              .where(_is_submission()))
     expires = F.col("_start") + F.expr(f"INTERVAL {ttl_minutes} MINUTES")
     late = joined.withColumn("expires_at", expires).withColumn(
         "is_late", F.col("event_time") > F.col("expires_at"))
