@@ -31,24 +31,31 @@ def first_answers(events: DataFrame) -> DataFrame:
 
 
 def student_test_scores(events: DataFrame, tests: DataFrame) -> DataFrame:
-    """Score of each student on each test from first answers."""
-    pairs = (events.where(F.col("student_id").isNotNull() & F.col("test_id").isNotNull())
-             .groupBy("student_id", "test_id").agg(
-                 F.max(F.col("event_type") == "test_submit").alias("submitted"),
-                 F.count_distinct(F.when(present(F.col("session_id")), F.col("session_id")))
-                 .alias("sessions")))
-    firsts = first_answers(events).groupBy("student_id", "test_id").agg(
-        F.count(F.lit(1)).alias("answered"),
-        F.count_if(F.col("first_correct")).alias("correct"))
+    """Score of each student on each test from first answers.
+
+    One pass: events are aggregated per (student, test, question) into the first
+    answer, a test-submit flag and the (small) set of session ids, then per
+    (student, test); the catalog is joined last.
+    """
+    rows = events.where(F.col("student_id").isNotNull() & F.col("test_id").isNotNull())
+    answer = (F.col("event_type") == "answer_submit") & present(F.col("question_id"))
+    first = F.struct(F.col("event_time").isNull().alias("tn"), F.col("event_time").alias("t"),
+                     F.col("event_id").alias("id"), F.col("is_correct_answer").alias("correct"))
+    sid = F.col("session_id")
+    cells = rows.groupBy("student_id", "test_id", "question_id").agg(
+        F.min(F.when(answer, first)).alias("_first"),
+        F.max(F.col("event_type") == "test_submit").alias("_submitted"),
+        F.collect_set(F.when(present(sid), sid)).alias("_sessions"))
+    pairs = cells.groupBy("student_id", "test_id").agg(
+        F.count("_first").alias("answered"),
+        F.count_if(F.col("_first.correct")).alias("correct"),
+        F.max("_submitted").alias("submitted"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_sessions")))).alias("sessions"))
     catalog = tests.select("test_id", "total_questions")
-    out = (pairs.join(firsts, ["student_id", "test_id"], "left")
-           .join(catalog, "test_id", "left"))
-    answered = F.coalesce(F.col("answered"), F.lit(0)).cast("long")
-    correct = F.coalesce(F.col("correct"), F.lit(0)).cast("long")
-    score = F.when(F.col("total_questions") > 0, correct / F.col("total_questions"))
-    return out.select("student_id", "test_id", answered.alias("answered"),
-                      correct.alias("correct"), "total_questions", score.alias("score"),
-                      F.coalesce(F.col("submitted"), F.lit(False)).alias("submitted"),
+    out = pairs.join(catalog, "test_id", "left")
+    score = F.when(F.col("total_questions") > 0, F.col("correct") / F.col("total_questions"))
+    return out.select("student_id", "test_id", "answered", "correct", "total_questions",
+                      score.alias("score"), F.coalesce(F.col("submitted"), F.lit(False)).alias("submitted"),
                       F.col("sessions").cast("long"))
 
 
@@ -79,16 +86,20 @@ def question_answer_distribution(events: DataFrame, questions: DataFrame) -> Dat
 def resubmit_improvement(events: DataFrame) -> DataFrame:
     """Per question: students whose first answer was wrong and who later resubmitted
     a correct answer. A fix exists exactly when the latest correct resubmission of
-    the triple is after the first answer, so one aggregation per triple suffices."""
-    fixes = (events.where((F.col("event_type") == "answer_resubmit")
-                          & F.col("is_correct_answer").eqNullSafe(F.lit(True))
-                          & F.col("student_id").isNotNull() & F.col("test_id").isNotNull()
-                          & present(F.col("question_id")))
-             .groupBy(*TRIPLE).agg(F.max("event_time").alias("_last_fix")))
-    joined = first_answers(events).join(fixes, list(TRIPLE), "left")
-    wrong = F.col("first_correct").eqNullSafe(F.lit(False))
-    fixed = wrong & F.coalesce(F.col("_last_fix") > F.col("first_time"), F.lit(False))
-    out = joined.groupBy("test_id", "question_id").agg(
+    the triple is after the first answer, so one aggregation per triple gives both."""
+    rows = events.where(F.col("student_id").isNotNull() & F.col("test_id").isNotNull()
+                        & present(F.col("question_id")))
+    first = F.struct(F.col("event_time").isNull().alias("tn"), F.col("event_time").alias("t"),
+                     F.col("event_id").alias("id"), F.col("is_correct_answer").alias("correct"))
+    fix = ((F.col("event_type") == "answer_resubmit")
+           & F.col("is_correct_answer").eqNullSafe(F.lit(True)))
+    triples = (rows.groupBy(*TRIPLE).agg(
+        F.min(F.when(F.col("event_type") == "answer_submit", first)).alias("_first"),
+        F.max(F.when(fix, F.col("event_time"))).alias("_last_fix"))
+        .where(F.col("_first").isNotNull()))
+    wrong = F.col("_first.correct").eqNullSafe(F.lit(False))
+    fixed = wrong & F.coalesce(F.col("_last_fix") > F.col("_first.t"), F.lit(False))
+    out = triples.groupBy("test_id", "question_id").agg(
         F.count(F.lit(1)).alias("first_answers"),
         F.count_if(wrong).alias("wrong_first"),
         F.count_if(fixed).alias("fixed_later"))
@@ -156,14 +167,14 @@ def time_to_answer_by_question(events: DataFrame) -> DataFrame:
 def lost_answers_after_store_error(events: DataFrame) -> DataFrame:
     """Store errors not followed by a stored submission of the same question in the
     same session. A later submission exists exactly when the latest submission time
-    is at or after the error, so one aggregation per (session, question) suffices."""
-    keyed = present(F.col("session_id")) & present(F.col("question_id"))
-    errors = events.where((F.col("event_type") == "store_error") & keyed
-                          & F.col("event_time").isNotNull())
-    subs = (events.where(F.col("event_type").isin(*STORED_SUBMIT_TYPES) & keyed)
-            .groupBy("session_id", "question_id").agg(F.max("event_time").alias("_last")))
-    joined = errors.join(subs, ["session_id", "question_id"], "left")
-    lost = joined.where(F.col("_last").isNull() | (F.col("_last") < F.col("event_time")))
+    is at or after the error, so a window over (session, question) gives the answer
+    in the same pass as the events."""
+    rows = events.where(present(F.col("session_id")) & present(F.col("question_id")))
+    w = Window.partitionBy(F.xxhash64("session_id", "question_id"), "session_id", "question_id")
+    last = F.max(F.when(F.col("event_type").isin(*STORED_SUBMIT_TYPES), F.col("event_time"))).over(w)
+    errors = (rows.withColumn("_last", last)
+              .where((F.col("event_type") == "store_error") & F.col("event_time").isNotNull()))
+    lost = errors.where(F.col("_last").isNull() | (F.col("_last") < F.col("event_time")))
     return lost.select("event_id", "student_id", "session_id", "test_id", "question_id",
                        "event_time", F.col("_last").alias("last_submit_time"))
 

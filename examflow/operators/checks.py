@@ -10,31 +10,35 @@ from examflow.functions.values import present
 def dimension_reference_check(events: DataFrame, student_changes: DataFrame, tests: DataFrame,
                               questions: DataFrame, teachers: DataFrame) -> DataFrame:
     """Ids used by events or tests that their dimension does not know, with the
-    number of referring rows. References are counted per id first, so each
-    anti-join sees one row per id rather than one per event."""
-    def unknown(refs: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-        counted = refs.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-        return counted.join(known.select(*keys).distinct(), keys, "left_anti")
-
-    ev_tests = unknown(events.where(F.col("test_id").isNotNull()).select("test_id"),
-                       tests, ["test_id"])
-    ev_questions = unknown(events.where(F.col("test_id").isNotNull()
-                                        & F.col("question_id").isNotNull())
-                           .select("test_id", "question_id"), questions,
-                           ["test_id", "question_id"])
-    ev_students = unknown(events.where(F.col("student_id").isNotNull()).select("student_id"),
-                          student_changes, ["student_id"])
-    test_teachers = unknown(tests.where(F.col("teacher_id").isNotNull()).select("teacher_id"),
-                            teachers, ["teacher_id"])
-    return (ev_tests.select(F.lit("event_test").alias("kind"), F.col("test_id").alias("ref_value"),
-                            "rows")
-            .unionByName(ev_questions.select(
-                F.lit("event_question").alias("kind"),
-                F.concat("test_id", F.lit("/"), "question_id").alias("ref_value"), "rows"))
-            .unionByName(ev_students.select(F.lit("event_student").alias("kind"),
-                                            F.col("student_id").alias("ref_value"), "rows"))
-            .unionByName(test_teachers.select(F.lit("test_teacher").alias("kind"),
-                                              F.col("teacher_id").alias("ref_value"), "rows")))
+    number of referring rows.
+
+    The events are read once: counted per (test_id, question_id, student_id), then
+    each count emits its three references (test, test/question, student), which are
+    summed per (kind, ref_value) and checked with one anti-join against the known
+    ids of all three dimensions.
+    """
+    cells = events.groupBy("test_id", "question_id", "student_id").agg(F.count(F.lit(1)).alias("_n"))
+    question_ref = F.when(F.col("test_id").isNotNull() & F.col("question_id").isNotNull(),
+                          F.concat("test_id", F.lit("/"), "question_id"))
+    refs = cells.select(F.explode(F.array(
+        F.struct(F.lit("event_test").alias("kind"), F.col("test_id").alias("ref_value"), "_n"),
+        F.struct(F.lit("event_question").alias("kind"), question_ref.alias("ref_value"), "_n"),
+        F.struct(F.lit("event_student").alias("kind"), F.col("student_id").alias("ref_value"), "_n"),
+    )).alias("r")).select("r.*").where(F.col("ref_value").isNotNull())
+    counted = refs.groupBy("kind", "ref_value").agg(F.sum("_n").cast("long").alias("rows"))
+    known = (tests.select(F.lit("event_test").alias("kind"), F.col("test_id").alias("ref_value"))
+             .unionByName(questions.select(F.lit("event_question").alias("kind"),
+                                           F.concat("test_id", F.lit("/"), "question_id")
+                                           .alias("ref_value")))
+             .unionByName(student_changes.select(F.lit("event_student").alias("kind"),
+                                                 F.col("student_id").alias("ref_value")))
+             .distinct())
+    test_teachers = (tests.where(F.col("teacher_id").isNotNull()).groupBy("teacher_id")
+                     .agg(F.count(F.lit(1)).alias("rows"))
+                     .join(teachers.select("teacher_id").distinct(), ["teacher_id"], "left_anti")
+                     .select(F.lit("test_teacher").alias("kind"), F.col("teacher_id").alias("ref_value"),
+                             "rows"))
+    return counted.join(known, ["kind", "ref_value"], "left_anti").unionByName(test_teachers)
 
 
 def answer_key_mismatch(events: DataFrame, questions: DataFrame) -> DataFrame:
@@ -75,26 +79,25 @@ def class_performance_asof(asof_events: DataFrame) -> DataFrame:
 
 
 def teacher_test_report(events: DataFrame, tests: DataFrame, teachers: DataFrame) -> DataFrame:
-    """Per teacher: tests owned, tests with activity, sessions, students, correctness."""
+    """Per teacher: tests owned, tests with activity, sessions, students, correctness.
+    The events are read once: joined to their test's owner and aggregated per teacher."""
     sid = F.col("session_id")
-    per_test = events.groupBy("test_id").agg(F.count(F.lit(1)).alias("_rows"))
     owned = tests.select("test_id", "teacher_id")
-    test_counts = (owned.join(per_test, "test_id", "left").groupBy("teacher_id").agg(
-        F.count(F.lit(1)).alias("tests"),
-        F.count_if(F.col("_rows").isNotNull()).alias("active_tests")))
+    test_counts = owned.groupBy("teacher_id").agg(F.count(F.lit(1)).alias("tests"))
+    answer = F.col("event_type") == "answer_submit"
     activity = events.join(owned, "test_id").groupBy("teacher_id").agg(
+        F.count_distinct("test_id").alias("active_tests"),
         F.count_distinct(F.when(present(sid), sid)).alias("sessions"),
         F.count_distinct("student_id").alias("students"),
-        F.count_if((F.col("event_type") == "answer_submit")
-                   & F.col("is_correct_answer").eqNullSafe(F.lit(True))).alias("correct"),
-        F.count_if((F.col("event_type") == "answer_submit")
-                   & F.col("is_correct_answer").eqNullSafe(F.lit(False))).alias("wrong"))
+        F.count_if(answer & F.col("is_correct_answer").eqNullSafe(F.lit(True))).alias("correct"),
+        F.count_if(answer & F.col("is_correct_answer").eqNullSafe(F.lit(False))).alias("wrong"))
     names = teachers.select("teacher_id", F.col("name").alias("teacher_name"))
-    out = (test_counts.join(activity, "teacher_id", "left").join(names, "teacher_id", "left"))
+    out = test_counts.join(activity, "teacher_id", "left").join(names, "teacher_id", "left")
     zero = F.lit(0).cast("long")
     correct = F.coalesce(F.col("correct"), zero)
     wrong = F.coalesce(F.col("wrong"), zero)
-    return out.select("teacher_id", "teacher_name", "tests", "active_tests",
+    return out.select("teacher_id", "teacher_name", "tests",
+                      F.coalesce(F.col("active_tests"), zero).alias("active_tests"),
                       F.coalesce(F.col("sessions"), zero).alias("sessions"),
                       F.coalesce(F.col("students"), zero).alias("students"),
                       correct.alias("correct"), wrong.alias("wrong"),
