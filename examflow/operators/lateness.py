@@ -16,13 +16,6 @@ def _is_submission():
     return F.coalesce(F.col("event_type").isin(*SUBMISSION_TYPES), F.lit(False))
 
 
-def session_starts(events: DataFrame) -> DataFrame:
-    """Earliest timed session_start per non-empty session id."""
-    return (events.where((F.col("event_type") == "session_start") & present(F.col("session_id"))
-                         & F.col("event_time").isNotNull())
-            .groupBy("session_id").agg(F.min("event_time").alias("_start")))
-
-
 def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINUTES,
                           tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
     """Each submission with its session's expiry time, whether it came later, how many

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from examflow.functions.time import hour_of_day
 from examflow.functions.values import present
-from examflow.operators import sessions, views
+from examflow.operators import redelivery, sessions, views
+from examflow.schemas import LANDED_EVENT
+from examflow.session import run_folder
+from examflow.sources.sinks import write_partitioned_by_day
 from examflow.operators.dedup import dedup_landed_events as dedup
 from examflow.sources.tables import LANDED_EVENTS, read_table
 
@@ -115,3 +119,19 @@ def hardest_questions_top5(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.desc("wrong_answers"), F.asc("question_id"))
     return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
             .select("test_id", "question_id", "rank", "wrong_answer_rate", "wrong_answers"))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: rows, events, repeats and repeats with different values."""
+    return redelivery.redelivery_report(landed(spark, data_dir))
+
+
+def events_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the de-duplicated events to the day-partitioned archive (a rewritten day
+    replaces its partition) and report rows and students per archived day."""
+    path = f"{run_folder(spark, 'events-archive')}/events"
+    write_partitioned_by_day(events_fact(spark, data_dir), path)
+    schema = StructType(LANDED_EVENT.fields + [StructField("event_day", DateType())])
+    archived = spark.read.schema(schema).parquet(path)
+    return archived.groupBy("event_day").agg(F.count(F.lit(1)).alias("rows"),
+                                             F.count_distinct("student_id").alias("students"))

@@ -67,3 +67,32 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...
 def load_warehouse_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Append rows to an external warehouse table over JDBC."""
     df.write.mode("append").jdbc(url, table, properties=properties)
+
+
+def write_events_fact(events: DataFrame, path: str, num_files: int | None = None) -> None:
+    """The events fact as JSON lines; ``num_files=1`` gives a single file."""
+    write_json_lines(events, path, num_files=num_files)
+
+
+def write_sessions_fact(sessions: DataFrame, path: str, num_files: int | None = None) -> bool:
+    """The sessions fact as JSON lines; nothing is written when there are no sessions."""
+    return write_json_lines(sessions, path, num_files=num_files, skip_if_empty=True)
+
+
+def write_archive(events: DataFrame, path: str) -> None:
+    """The object-store archive: Parquet partitioned by UTC event day."""
+    write_partitioned_by_day(events, path)
+
+
+def load_warehouse(df: DataFrame, table: str, path: str | None = None,
+                   jdbc: dict[str, str] | None = None) -> None:
+    """Load rows into the warehouse: a catalog table (at ``path`` when given) or,
+    with ``jdbc`` options (url, dbtable and connection properties), an external
+    database table."""
+    if jdbc:
+        options = dict(jdbc)
+        load_warehouse_jdbc(df, options.pop("url"), options.pop("dbtable", table), options)
+    elif path:
+        save_table(df, table, path)
+    else:
+        df.write.mode("append").saveAsTable(table)
