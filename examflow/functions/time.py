@@ -56,17 +56,20 @@ def parse_client_time(text: Column) -> Column:
     """Parse client time text into an instant; null when the text is not a valid time.
 
     Text without 'Z' or an offset is read as UTC; an offset is converted to UTC.
-    The parts are re-assembled into a canonical form that always carries a zone,
-    so the result does not depend on the session time zone. Impossible dates or
-    clock values (Feb 30, 24:00, second 60) give null.
+    One regular expression validates the text; the canonical form that the
+    timestamp cast needs (seconds present, a zone always given, so the result does
+    not depend on the session time zone) is then assembled with plain string
+    functions. Impossible dates or clock values (Feb 30, 24:00, second 60) give null.
     """
-    date_part = F.regexp_extract(text, CLIENT_TIME_PATTERN, 1)
-    hour_minute = F.regexp_extract(text, CLIENT_TIME_PATTERN, 2)
-    seconds = F.regexp_extract(text, CLIENT_TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, CLIENT_TIME_PATTERN, 4)
-    canonical = F.concat(
-        date_part, F.lit(" "),
-        F.when(hour_minute == "", F.lit("00:00")).otherwise(hour_minute),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(CLIENT_TIME_PATTERN), canonical.try_cast("timestamp"))
+    n = F.length(text)
+    utc_suffix = text.endswith("Z")
+    offset = F.substring(text, -6, 1).isin("+", "-") & text.contains(":")
+    zone = F.when(utc_suffix, F.lit("Z")).when(offset, F.substring(text, -6, 6)).otherwise(F.lit("Z"))
+    local = (F.when(utc_suffix, text.substr(F.lit(1), n - 1))
+             .when(offset, text.substr(F.lit(1), n - 6)).otherwise(text))
+    colons = F.length(local) - F.length(F.translate(local, ":", ""))
+    canonical = (F.when(colons == 0, F.concat(local, F.lit(" 00:00:00")))
+                 .when(colons == 1, F.concat(local, F.lit(":00")))
+                 .otherwise(local))
+    return F.when(text.rlike(CLIENT_TIME_PATTERN),
+                  F.concat(canonical, zone).try_cast("timestamp"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.time import parse_client_time
 from examflow.operators import ingest
-from examflow.plans.batch_job import read_sessions_output, run_batch_ingest
+from examflow.plans.batch_job import read_dead_letters, read_sessions_output, run_batch_ingest
 from examflow.schemas import EVENT_LINE, INGESTED_EVENT
 from examflow.sources.sinks import read_json_lines
 from tests.fixtures import GOLDEN_LINES
@@ -80,7 +80,9 @@ def test_batch_job_from_text_files(spark, scratch_dir):
     assert events.count() == 12
     assert {r.process_ts for r in events.select("process_ts").collect()} == {stamp.replace(tzinfo=None)}
     assert len([f for f in os.listdir(out.events_path) if f.startswith("part-")]) == 1
-    assert spark.read.json(out.rejects_path).count() == 4
+    assert {r.reason for r in read_dead_letters(spark, out).collect()} == {
+        "malformed_json", "missing_client_ts", "bad_client_ts"}
+    assert read_dead_letters(spark, out).count() == 4
     sessions = {r.session_id: r for r in read_sessions_output(spark, out).collect()}
     assert set(sessions) == {"A", "B", None}
     a, b, n = sessions["A"], sessions["B"], sessions[None]
