@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from examflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div
 from examflow.functions.values import present
 from examflow.operators import views
-from examflow.operators.dedup import DEDUP_KEY, dedup_landed_events
+from examflow.operators.dedup import DEDUP_KEY
 from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_columns
 from examflow.operators.lateness import late_flag_inline
 from examflow.schemas import LANDED_COLUMNS
 from examflow.streaming.dedup import first_copy
+from examflow.streaming.sources import read_event_stream
 from examflow.streaming.sinks import (latest_per_group, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
 
@@ -266,49 +267,77 @@ def read_gap_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- refresh of the reporting views -----------------------------------------------------
 
-def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep the session, question and test summaries current.
-
-    Each micro-batch appends its rows to the received store, finds the keys it
-    touches (including keys of earlier copies of its events, which a new copy may
-    displace), recomputes those summaries over all received rows after
-    de-duplication, and writes them under the batch id. Readers take the latest
-    row per key, so the result equals the batch views for any arrival order.
+VIEW_KEYS = {"session_summary": ["session_id"], "question_summary": ["test_id", "question_id"],
+             "test_summary": ["test_id"]}
+
+
+def _test_measures(deduped: DataFrame) -> DataFrame:
+    typ = F.col("event_type")
+    return deduped.groupBy("test_id").agg(
+        *views.engagement_measures(),
+        F.count_if(typ == "test_submit").alias("test_submits"),
+        F.count_if(typ == "store_error").alias("store_errors"),
+        F.min("event_time").alias("first_seen_ts"),
+        F.max("event_time").alias("last_seen_ts"))
+
+
+def start_view_refresh(spark: SparkSession, deduped: DataFrame, out_dir: str,
+                       trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the session, question and test summaries current from the stream of
+    de-duplicated events (see ``start_event_dedup``).
+
+    The summaries are streaming aggregations: their partial aggregates live in the
+    state store, so each micro-batch updates only the keys it touches and never
+    rereads earlier events. Distinct sessions and students per test come from
+    de-duplicated (test, session) and (test, student) pairs, counted per test.
+    Each micro-batch writes its updated rows under its batch id; readers take the
+    latest row per key.
     """
     out = out_dir.rstrip("/")
-    received_path = f"{out}/received"
+    sid = F.col("session_id")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        write_batch(batch.select(*LANDED_COLUMNS), received_path, batch_id)
-        received = spark_.read.parquet(received_path).where(F.col("batch_id") <= batch_id)
-        keys = batch.select(*DEDUP_KEY).distinct()
-        related = received.join(keys, received["student_id"].eqNullSafe(keys["student_id"])
-                                & (received["event_id"] == keys["event_id"]), "left_semi")
-        events_now = dedup_landed_events(received.select(*LANDED_COLUMNS))
-        events_now.persist()
-        try:
-            s_keys = related.select("session_id").distinct()
-            s_rows = events_now.join(s_keys, events_now["session_id"].eqNullSafe(s_keys["session_id"]),
-                                     "left_semi")
-            write_batch(views.session_summary(s_rows), f"{out}/session_summary", batch_id)
-            q_keys = related.where(F.col("question_id").isNotNull()).select("test_id", "question_id").distinct()
-            q_rows = events_now.join(q_keys, events_now["test_id"].eqNullSafe(q_keys["test_id"])
-                                     & (events_now["question_id"] == q_keys["question_id"]), "left_semi")
-            write_batch(views.question_summary(q_rows), f"{out}/question_summary", batch_id)
-            t_keys = related.select("test_id").distinct()
-            t_rows = events_now.join(t_keys, events_now["test_id"].eqNullSafe(t_keys["test_id"]),
-                                     "left_semi")
-            write_batch(views.test_summary(t_rows), f"{out}/test_summary", batch_id)
-        finally:
-            events_now.unpersist()
+    def sink(df: DataFrame, name: str) -> StreamingQuery:
+        return _start(df.writeStream.outputMode("update")
+                      .foreachBatch(lambda batch, bid: write_batch(batch, f"{out}/{name}", bid)),
+                      f"refresh_{name}", f"{out}/_checkpoints/{name}", trigger)
 
-    return _start(events.writeStream.foreachBatch(refresh), "refresh_views",
-                  f"{out}/_checkpoints/views", trigger)
+    sessions = (deduped.where(present(sid)).dropDuplicates(["test_id", "session_id"])
+                .groupBy("test_id").agg(F.count(F.lit(1)).alias("sessions")))
+    students = (deduped.where(F.col("student_id").isNotNull())
+                .dropDuplicates(["test_id", "student_id"])
+                .groupBy("test_id").agg(F.count(F.lit(1)).alias("students")))
+    return [sink(views.session_summary(deduped), "session_summary"),
+            sink(views.question_summary(deduped), "question_summary"),
+            sink(_test_measures(deduped), "test_measures"),
+            sink(sessions, "test_sessions"),
+            sink(students, "test_students")]
+
+
+def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """De-duplicate the warehouse event stream and keep the three summaries current."""
+    first = start_event_dedup(spark, events, out_dir, trigger)
+    deduped = read_event_stream(spark, deduped_events_path(out_dir))
+    return [first] + start_view_refresh(spark, deduped, out_dir, trigger)
 
 
 def read_refreshed_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:
-    keys = {"session_summary": ["session_id"], "question_summary": ["test_id", "question_id"],
-            "test_summary": ["test_id"]}[view]
-    return latest_per_key(read_batches(spark, f"{out_dir.rstrip('/')}/{view}"), keys)
+    """The current rows of one refreshed summary."""
+    out = out_dir.rstrip("/")
+    if view != "test_summary":
+        return latest_per_key(read_batches(spark, f"{out}/{view}"), VIEW_KEYS[view])
+    base = latest_per_key(read_batches(spark, f"{out}/test_measures"), ["test_id"])
+    sessions = latest_per_key(read_batches(spark, f"{out}/test_sessions"), ["test_id"]) \
+        .withColumnRenamed("test_id", "_ts")
+    students = latest_per_key(read_batches(spark, f"{out}/test_students"), ["test_id"]) \
+        .withColumnRenamed("test_id", "_tt")
+    joined = (base.join(sessions, base["test_id"].eqNullSafe(F.col("_ts")), "left")
+              .join(students, base["test_id"].eqNullSafe(F.col("_tt")), "left"))
+    zero = F.lit(0).cast("long")
+    rate = F.when(F.col("_attempt_rows") > 0, F.col("wrong_answers") / F.col("_attempt_rows")) \
+        .otherwise(F.lit(0.0))
+    return joined.select(
+        "test_id", F.coalesce("sessions", zero).alias("sessions"),
+        F.coalesce("students", zero).alias("students"), "total_page_views", "total_attempts",
+        "total_resubmits", "correct_answers", "wrong_answers", rate.alias("wrong_answer_rate"),
+        "test_submits", "store_errors", "first_seen_ts", "last_seen_ts")
