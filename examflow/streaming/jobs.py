@@ -21,7 +21,7 @@ from examflow.operators.lateness import late_flag_inline
 from examflow.schemas import LANDED_COLUMNS
 from examflow.streaming.dedup import first_copy
 from examflow.streaming.sources import read_event_stream
-from examflow.streaming.sinks import (latest_per_group, latest_per_key, read_batches,
+from examflow.streaming.sinks import (latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -183,51 +183,52 @@ def read_store_error_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                           ["test_id", "window_start"])
 
 
-def start_active_sessions(spark: SparkSession, deduped: DataFrame, store_path: str, out_dir: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Distinct sessions and students and event counts per ten-minute window. Each
-    micro-batch recomputes exactly the windows it touches from the de-duplicated
-    store (exact distinct counts are not kept in streaming state)."""
+def start_active_sessions(spark: SparkSession, deduped: DataFrame, out_dir: str,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """Distinct sessions and students and event counts per ten-minute window.
+
+    Streaming aggregations keep the counts in the state store: events per window,
+    and distinct sessions and students as counts of de-duplicated (window, id)
+    pairs. No watermark is set, so late rows still count in their window. Each
+    micro-batch writes the updated windows under its batch id.
+    """
     out = out_dir.rstrip("/")
     width = 10 * MICROS_PER_MINUTE
+    timed = (deduped.where(F.col("event_time").isNotNull())
+             .withColumn("window_start", _truncate(F.col("event_time"), width)))
+    sid = F.col("session_id")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        touched = (batch.where(F.col("event_time").isNotNull())
-                   .select(_truncate(F.col("event_time"), width).alias("window_start")).distinct())
-        store = (spark_.read.parquet(store_path).where(F.col("event_time").isNotNull())
-                 .withColumn("window_start", _truncate(F.col("event_time"), width)))
-        rows = store.join(touched, "window_start", "left_semi")
-        sid = F.col("session_id")
-        agg = rows.groupBy("window_start").agg(
-            F.count_distinct(F.when(present(sid), sid)).alias("sessions"),
-            F.count_distinct("student_id").alias("students"),
-            F.count(F.lit(1)).alias("events"))
-        write_batch(agg.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 10 MINUTES")),
-                    f"{out}/active", batch_id)
-
-    return _start(deduped.writeStream.foreachBatch(refresh), "active_sessions",
-                  f"{out}/_checkpoints/active", trigger)
+    def sink(df: DataFrame, name: str) -> StreamingQuery:
+        return _start(df.writeStream.outputMode("update")
+                      .foreachBatch(lambda batch, bid: write_batch(batch, f"{out}/active_{name}", bid)),
+                      f"active_{name}", f"{out}/_checkpoints/active_{name}", trigger)
 
+    events = timed.groupBy("window_start").agg(F.count(F.lit(1)).alias("events"))
+    sessions = (timed.where(present(sid)).dropDuplicates(["window_start", "session_id"])
+                .groupBy("window_start").agg(F.count(F.lit(1)).alias("sessions")))
+    students = (timed.where(F.col("student_id").isNotNull())
+                .dropDuplicates(["window_start", "student_id"])
+                .groupBy("window_start").agg(F.count(F.lit(1)).alias("students")))
+    return [sink(events, "events"), sink(sessions, "sessions"), sink(students, "students")]
 
-def read_active_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = latest_per_key(read_batches(spark, f"{out_dir.rstrip('/')}/active"), ["window_start"])
-    return df.select("window_start", "window_end", "sessions", "students", "events")
 
+def read_active_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    out = out_dir.rstrip("/")
+    parts = [latest_per_key(read_batches(spark, f"{out}/active_{name}"), ["window_start"])
+             for name in ("events", "sessions", "students")]
+    joined = parts[0].join(parts[1], "window_start", "left").join(parts[2], "window_start", "left")
+    zero = F.lit(0).cast("long")
+    return joined.select("window_start",
+                         (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+                         F.coalesce("sessions", zero).alias("sessions"),
+                         F.coalesce("students", zero).alias("students"), "events")
 
-def student_bursts(events: DataFrame, ttl_minutes: int = 30) -> DataFrame:
-    """Split each student's events into bursts separated by pauses over the TTL.
 
-    Events are reduced per (student, TTL-wide time bucket); a pause over the TTL
-    can only fall between buckets, so the per-student window runs over bucket
-    rows. Distinct sessions per burst come from (student, bucket, session) rows.
-    """
+def bursts_from_buckets(buckets: DataFrame, pairs: DataFrame, ttl_minutes: int = 30) -> DataFrame:
+    """Bursts per student from per-(student, TTL-wide bucket) rows (_b, _lo, _hi, _n)
+    and distinct (student, _b, session_id) pairs. Two events in one bucket are less
+    than the TTL apart, so a burst boundary can only fall between buckets."""
     ttl = ttl_minutes * MICROS_PER_MINUTE
-    rows = (events.where(F.col("student_id").isNotNull() & F.col("event_time").isNotNull())
-            .withColumn("_b", floor_div(F.unix_micros(F.col("event_time")), ttl)))
-    buckets = rows.groupBy("student_id", "_b").agg(
-        F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("student_id").orderBy("_b")
     gap = F.unix_micros(F.col("_lo")) - F.unix_micros(F.lag("_hi").over(w))
     marked = (buckets.withColumn("_new", F.coalesce(gap > ttl, F.lit(True)).cast("int"))
@@ -235,34 +236,52 @@ def student_bursts(events: DataFrame, ttl_minutes: int = 30) -> DataFrame:
     spans = marked.groupBy("student_id", "_burst").agg(
         F.min("_lo").alias("burst_start"), F.max("_hi").alias("burst_end"),
         F.sum("_n").alias("events"))
-    sid = F.col("session_id")
-    sessions = (rows.where(present(sid)).select("student_id", "_b", "session_id").distinct()
-                .join(marked.select("student_id", "_b", "_burst"), ["student_id", "_b"])
+    sessions = (pairs.join(marked.select("student_id", "_b", "_burst"), ["student_id", "_b"])
                 .groupBy("student_id", "_burst").agg(F.count_distinct("session_id").alias("sessions")))
     return (spans.join(sessions, ["student_id", "_burst"], "left")
             .select("student_id", "burst_start", "burst_end", F.col("events").cast("long"),
                     F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions")))
 
 
-def start_gap_sessions(spark: SparkSession, deduped: DataFrame, store_path: str, out_dir: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Bursts of activity per student. A late event can merge two bursts, so each
-    micro-batch recomputes all bursts of the students it touches from the
-    de-duplicated store and writes them as that student's latest version."""
-    out = out_dir.rstrip("/")
+def _student_cells(events: DataFrame, ttl_minutes: int):
+    ttl = ttl_minutes * MICROS_PER_MINUTE
+    rows = (events.where(F.col("student_id").isNotNull() & F.col("event_time").isNotNull())
+            .withColumn("_b", floor_div(F.unix_micros(F.col("event_time")), ttl)))
+    buckets = rows.groupBy("student_id", "_b").agg(
+        F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"))
+    pairs = (rows.where(present(F.col("session_id"))).select("student_id", "_b", "session_id")
+             .dropDuplicates(["student_id", "_b", "session_id"]))
+    return buckets, pairs
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        touched = batch.where(F.col("student_id").isNotNull()).select("student_id").distinct()
-        rows = spark_.read.parquet(store_path).join(touched, "student_id", "left_semi")
-        write_batch(student_bursts(rows), f"{out}/bursts", batch_id)
 
-    return _start(deduped.writeStream.foreachBatch(refresh), "gap_sessions",
-                  f"{out}/_checkpoints/bursts", trigger)
+def student_bursts(events: DataFrame, ttl_minutes: int = 30) -> DataFrame:
+    """Split each student's events into bursts separated by pauses over the TTL
+    (batch form of the streaming job)."""
+    buckets, pairs = _student_cells(events, ttl_minutes)
+    return bursts_from_buckets(buckets, pairs, ttl_minutes)
+
+
+def start_gap_sessions(spark: SparkSession, deduped: DataFrame, out_dir: str,
+                       ttl_minutes: int = 30, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Activity bursts per student. The state store keeps, per (student, TTL-wide
+    bucket), the first and last event time and the event count, plus the distinct
+    (student, bucket, session) pairs; bursts are assembled from those bucket rows
+    when read, so a late event that bridges two bursts merges them."""
+    out = out_dir.rstrip("/")
+    buckets, pairs = _student_cells(deduped, ttl_minutes)
+    q_buckets = _start(buckets.writeStream.outputMode("update")
+                       .foreachBatch(lambda df, bid: write_batch(df, f"{out}/buckets", bid)),
+                       "gap_buckets", f"{out}/_checkpoints/buckets", trigger)
+    q_pairs = _start(pairs.writeStream.format("parquet").option("path", f"{out}/pairs")
+                     .outputMode("append"), "gap_pairs", f"{out}/_checkpoints/pairs", trigger)
+    return [q_buckets, q_pairs]
 
 
-def read_gap_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_group(read_batches(spark, f"{out_dir.rstrip('/')}/bursts"), ["student_id"])
+def read_gap_sessions(spark: SparkSession, out_dir: str, ttl_minutes: int = 30) -> DataFrame:
+    out = out_dir.rstrip("/")
+    buckets = latest_per_key(read_batches(spark, f"{out}/buckets"), ["student_id", "_b"])
+    return bursts_from_buckets(buckets, spark.read.parquet(f"{out}/pairs"), ttl_minutes)
 
 
 # ---- refresh of the reporting views -----------------------------------------------------

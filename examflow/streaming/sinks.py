@@ -36,10 +36,3 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest batch id per key (null key parts equal)."""
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
-
-
-def latest_per_group(df: DataFrame, group: list[str]) -> DataFrame:
-    """All rows written by the highest batch id of each group."""
-    w = Window.partitionBy(*group)
-    return (df.withColumn("_latest", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_latest"))
-            .drop("_latest", BATCH))
