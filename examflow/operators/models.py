@@ -36,12 +36,15 @@ def calibrate_difficulty(events: DataFrame, iterations: int = 10, ability_prior:
 
     Each half-iteration joins the outcomes with the current parameters and sums
     gradients and curvatures per question or per student (partial aggregation).
+    The outcomes are hash-partitioned by student once and checkpointed; the
+    abilities come out of an aggregation by student with the same partitioning, so
+    the large outcome table is not shuffled again in any iteration.
     Parameters are checkpointed to the shared checkpoint folder every
     ``checkpoint_every`` iterations, so the lineage stays short and a lost
     executor recomputes at most one iteration. Returns (questions, students).
     """
-    y = first_answer_outcomes(events)
-    y = y.checkpoint()
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    y = first_answer_outcomes(events).repartition(partitions, "student_id").checkpoint()
     b = y.select(*QUESTION).distinct().withColumn("difficulty", F.lit(0.0))
     theta = y.select("student_id").distinct().withColumn("ability", F.lit(0.0))
     inv_a, inv_d = 1.0 / ability_prior ** 2, 1.0 / difficulty_prior ** 2
