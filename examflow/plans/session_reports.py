@@ -9,7 +9,7 @@ from examflow.functions.time import hour_of_day
 from examflow.functions.values import present
 from examflow.operators import redelivery, sessions, views
 from examflow.schemas import LANDED_EVENT
-from examflow.session import run_folder
+from examflow.session import checkpoint_root, run_folder
 from examflow.sources.sinks import write_partitioned_by_day
 from examflow.operators.dedup import dedup_landed_events as dedup
 from examflow.sources.tables import LANDED_EVENTS, read_table
@@ -67,8 +67,14 @@ def test_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five reporting views; return each name with the row count that a
-    SQL query over the view returns."""
-    names = views.register_views(events_fact(spark, data_dir))
+    SQL query over the view returns.
+
+    The de-duplicated events are checkpointed to the shared checkpoint folder
+    first, so every view, and every later SQL query on them, reads that one
+    materialised copy instead of repeating the de-duplication.
+    """
+    checkpoint_root(spark)
+    names = views.register_views(events_fact(spark, data_dir).checkpoint())
     counts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}")
               for n in names]
     out = counts[0]
