@@ -58,7 +58,14 @@ def first_copy(stream: DataFrame, key: list[str], order: list[str],
                allowed_disorder: str = "10 minutes") -> DataFrame:
     """Keep the first copy of each key under ``order`` (columns ascending, nulls
     last). Without a horizon state is kept for every key ever seen; with one, it
-    is released ``horizon_seconds`` after the kept copy's ``arrival_col`` time."""
+    is released ``horizon_seconds`` after the kept copy's ``arrival_col`` time.
+
+    The horizon needs a watermark on ``arrival_col``; Spark then discards rows that
+    arrive more than ``allowed_disorder`` behind the latest arrival time seen. The
+    arrival column is the bus publish time, which grows with delivery order, so
+    only rows delivered out of publish order by more than that allowance are
+    affected; the client time plays no part.
+    """
     schema = stream.schema
     if horizon_seconds is None:
         out = stream.groupBy(*key).applyInPandasWithState(
