@@ -39,9 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     only, an unset value falls back to a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="examflow-")
