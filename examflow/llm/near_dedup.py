@@ -224,6 +224,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+    Documents without words and rows with a null doc_id all stay."""
+    gone = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(documents(spark, data_dir))
