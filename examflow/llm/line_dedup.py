@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from examflow.llm.text import NO_ID, SPACE_CHARS, ascii_lower, documents, text_of
+from examflow.llm.text import NO_ID, SPACE_CHARS, ascii_lower, documents, stored, text_of
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -36,6 +36,7 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS,
             .select("_doc", "_text", "pos", ascii_lower(F.col("line")).alias("key"))
             .select("_doc", "_text", "pos", F.xxhash64("key").alias("h1"),
                     F.xxhash64(F.lit(1), "key").alias("h2")))
+    keys = stored(keys, "line-keys")  # read three times below: to find the ranges, to count, to mark
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (keys.repartitionByRange(parts, "h1", "h2", "_doc")
               .sortWithinPartitions("h1", "h2", "_doc", "_text", "pos"))
