@@ -33,7 +33,7 @@ SIMILARITY = 75
 #: Tokens that one comparison task holds; larger clusters are split into blocks.
 BLOCK_TOKENS = 2_000_000
 #: Characters whose shingles are hashed at once.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 #: Most ids that are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
