@@ -4,9 +4,12 @@ Rows are grouped by key in each micro-batch; per key the state remembers that a
 copy was kept. Within a micro-batch the copies of a key are ordered, so the first
 copy in delivery order wins even when several arrive together; a copy in a later
 micro-batch is dropped. With a horizon, the state keeps the arrival time of the
-kept copy and is released by an event-time timeout once the watermark on the
-arrival-time column passes it; a repeat arriving later than the horizon is kept
-again. Rows are never dropped because their event time is old or null.
+kept copy; a repeat arriving later than the horizon is kept again. State is
+released by the clock, a day after the horizon: the watermark stands on the time at
+which a row is read, so it never filters one that lags behind the others.
+
+Times travel through Python as microseconds, as pandas cannot hold every valid
+timestamp.
 """
 
 from __future__ import annotations
@@ -14,9 +17,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 ARRIVAL_MICROS = "_arrival_us"
+READ_AT = "_read_at"
+READ_MICROS = "_read_us"
+#: Time that state is kept beyond the horizon, for a stream that has fallen behind.
+RELEASE_SLACK_MS = 24 * 3600 * 1000
+NO_TIME = 2 ** 63 - 1
 
 
 def _keep_first(order: list[str]):
@@ -32,9 +40,11 @@ def _keep_first(order: list[str]):
     return fn
 
 
-def _keep_within_horizon(order: list[str], horizon_us: int, arrival: str):
+def _keep_within_horizon(order: list[str], horizon_us: int, arrival: str, read_at: str):
     """State function keeping a copy unless the kept one arrived at most the horizon
-    earlier; the state times out at the kept arrival time plus the horizon."""
+    earlier."""
+    release_ms = horizon_us // 1000 + RELEASE_SLACK_MS
+
     def fn(key, frames, state):
         if state.hasTimedOut:
             state.remove()
@@ -48,35 +58,34 @@ def _keep_within_horizon(order: list[str], horizon_us: int, arrival: str):
                 picks.append(i)
                 kept = t
         state.update((kept,))
-        state.setTimeoutTimestamp((kept + horizon_us) // 1000 + 1)
+        state.setTimeoutTimestamp(int(pdf[read_at].max()) // 1000 + release_ms)
         yield pdf.iloc[picks]
     return fn
 
 
+def _times(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
+
+
 def first_copy(stream: DataFrame, key: list[str], order: list[str],
-               arrival_col: str | None = None, horizon_seconds: int | None = None,
-               allowed_disorder: str = "10 minutes") -> DataFrame:
+               arrival_col: str | None = None, horizon_seconds: int | None = None) -> DataFrame:
     """Keep the first copy of each key under ``order`` (columns ascending, nulls
-    last). Without a horizon state is kept for every key ever seen; with one, it
-    is released ``horizon_seconds`` after the kept copy's ``arrival_col`` time.
-
-    The horizon needs a watermark on ``arrival_col``; Spark then discards rows that
-    arrive more than ``allowed_disorder`` behind the latest arrival time seen. The
-    arrival column is the bus publish time, which grows with delivery order, so
-    only rows delivered out of publish order by more than that allowance are
-    affected; the client time plays no part.
-    """
-    schema = stream.schema
+    last). Without a horizon state is kept for every key ever seen; with one, a copy
+    whose ``arrival_col`` time lies more than ``horizon_seconds`` after the kept
+    one's is kept again."""
+    schema, times = stream.schema, _times(stream.schema)
+    rows = stream.withColumns({c: F.coalesce(F.unix_micros(c), F.lit(NO_TIME)) for c in times})
     if horizon_seconds is None:
-        out = stream.groupBy(*key).applyInPandasWithState(
-            _keep_first(order), schema, StructType([StructField("seen", BooleanType())]),
+        kept = rows.groupBy(*key).applyInPandasWithState(
+            _keep_first(order), rows.schema, StructType([StructField("seen", BooleanType())]),
             "append", GroupStateTimeout.NoTimeout)
-        return out
-    with_arrival = (stream.withWatermark(arrival_col, allowed_disorder)
-                    .withColumn(ARRIVAL_MICROS, F.unix_micros(F.col(arrival_col))))
-    out_schema = StructType(schema.fields + [StructField(ARRIVAL_MICROS, LongType())])
-    out = with_arrival.groupBy(*key).applyInPandasWithState(
-        _keep_within_horizon(order, horizon_seconds * 1_000_000, ARRIVAL_MICROS), out_schema,
-        StructType([StructField("kept_us", LongType())]), "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return out.drop(ARRIVAL_MICROS)
+    else:
+        rows = (rows.withColumn(ARRIVAL_MICROS, F.col(arrival_col))
+                .withColumn(READ_AT, F.current_timestamp()).withWatermark(READ_AT, "1 minute")
+                .withColumn(READ_MICROS, F.unix_micros(READ_AT)))
+        kept = rows.groupBy(*key).applyInPandasWithState(
+            _keep_within_horizon(order, horizon_seconds * 1_000_000, ARRIVAL_MICROS, READ_MICROS), rows.schema,
+            StructType([StructField("kept_us", LongType())]), "append",
+            GroupStateTimeout.EventTimeTimeout)
+    back = {c: F.timestamp_micros(F.nullif(F.col(c), F.lit(NO_TIME))) for c in times}
+    return kept.withColumns(back).select(*schema.names)

@@ -95,7 +95,7 @@ def read_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_dedup_horizon(spark: SparkSession, lines: DataFrame, out_dir: str,
                         horizon_hours: int = 24, trigger: dict | None = None) -> StreamingQuery:
     """Drop a repeat of (student_id, event_id) published at most ``horizon_hours``
-    after the kept copy; state is released once the publish-time watermark passes."""
+    after the kept copy, however late the lines arrive."""
     out = out_dir.rstrip("/")
     classified = classify_lines(lines)
     accepted = (classified.where(F.col("reason") == ACCEPTED)

@@ -21,7 +21,7 @@ def read_line_stream(spark: SparkSession, path: str | None = None, fmt: str = "p
         return raw.select(
             (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("line_id"),
             F.concat_ws("/", F.col("topic"), F.col("partition").cast("string")).alias("source_file"),
-            F.col("offset").cast("int").alias("line_no"),
+            F.col("offset").alias("line_no"),
             F.col("timestamp").alias("publish_ts"),
             F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(EVENT_LINE)
