@@ -63,7 +63,8 @@ def parse_client_time(text: Column) -> Column:
     """
     n = F.length(text)
     utc_suffix = text.endswith("Z")
-    offset = F.substring(text, -6, 1).isin("+", "-") & text.contains(":")
+    offset = (F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+              & ~F.substring(text, -6, 6).contains("T"))
     zone = F.when(utc_suffix, F.lit("Z")).when(offset, F.substring(text, -6, 6)).otherwise(F.lit("Z"))
     local = (F.when(utc_suffix, text.substr(F.lit(1), n - 1))
              .when(offset, text.substr(F.lit(1), n - 6)).otherwise(text))

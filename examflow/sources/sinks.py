@@ -36,7 +36,7 @@ def write_json_lines(df: DataFrame, path: str, num_files: int | None = None,
         return False
     out = to_json_lines(df)
     if num_files:
-        out = out.repartition(num_files) if num_files > 1 else out.coalesce(1)
+        out = out.repartition(num_files)  # coalescing would also run the steps before in few tasks
     out.write.mode("overwrite").text(path)
     return True
 
@@ -50,9 +50,10 @@ def write_partitioned_by_day(df: DataFrame, path: str, time_col: str = "event_ti
                              day_col: str = "event_day", extra_partitions: tuple[str, ...] = ()) -> None:
     """Write Parquet partitioned by the UTC day of ``time_col`` (null times in the
     default partition). Existing day partitions present in ``df`` are replaced,
-    other days are left as they are (dynamic partition overwrite)."""
+    other days are left as they are (dynamic partition overwrite). Rows are brought
+    together by day first, large days in several tasks, so few files arise."""
     out = df.withColumn(day_col, utc_date(F.col(time_col)))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col, *extra_partitions).parquet(path))
 
 

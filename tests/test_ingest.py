@@ -105,3 +105,22 @@ def test_sessions_fact_skipped_when_empty(spark, scratch_dir):
     out = run_batch_ingest(spark, src, os.path.join(scratch_dir, "out"), input_format="text")
     assert not out.sessions_written and not os.path.exists(out.sessions_path)
     assert read_sessions_output(spark, out).count() == 0
+
+
+def test_batch_job_without_accepted_or_without_rejected_lines(spark, scratch_dir):
+    for name, line, events, rejects in (("bad", "[1]", 0, 1),
+                                        ("good", '{"event_id":"e1","client_ts":"2026-02-02T10:00:00"}', 1, 0)):
+        src = os.path.join(scratch_dir, name)
+        os.makedirs(src)
+        with open(os.path.join(src, "part-000.jsonl"), "w") as fh:
+            fh.write(line + "\n")
+        out = run_batch_ingest(spark, src, os.path.join(scratch_dir, f"{name}-out"), input_format="text")
+        assert read_json_lines(spark, out.events_path, INGESTED_EVENT).count() == events
+        assert read_dead_letters(spark, out).count() == rejects
+        assert out.sessions_written == bool(events)
+
+
+def test_single_digit_clock_is_not_taken_for_an_offset(spark):
+    df = spark.createDataFrame([("2026-1-1T1:1",), ("2026-01-01T10:00:00+05:30",), ("2026-01-01T10:00-01:00",)], "t string")
+    got = [r[0] for r in df.select(F.date_format(parse_client_time(F.col("t")), "yyyy-MM-dd HH:mm")).collect()]
+    assert got == ["2026-01-01 01:01", "2026-01-01 04:30", "2026-01-01 11:00"]
