@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from examflow.llm.text import documents, text_of
+from examflow.llm.text import documents, stored, text_of
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"""([A-Za-z0-9+/_.=-]+)""")
@@ -73,7 +73,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     A null or empty text has none. Rows that repeat doc_id and text each get the same spans.
     Other columns of ``docs`` are not read.
     """
-    parts = credential_parts(docs)
+    parts = stored(credential_parts(docs), "credential-parts")
     reported = parts.filter(F.col("kind").isin(*STRONG)).unionByName(linked_parts(parts, scope))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = reported.groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set(
