@@ -45,6 +45,8 @@ PROSE = frozenset("""p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table
 #: Content importance under which a branch goes, given enough pages of the host.
 MIN_IMPORTANCE = 0.2
 MIN_PAGES = 5
+#: Most branches that are sent to every executor; more are joined by a shuffle of the pages.
+MAX_BROADCAST_BRANCHES = 50_000
 
 
 def blocks(page: str) -> Iterator[tuple[str, str, str]]:
@@ -164,8 +166,10 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataF
     pages of their own. Other columns of ``pages`` are not read.
     """
     parsed = stored(parsed_pages(pages), "parsed-pages")
-    low = (style_importance(parsed).filter(F.col("importance") < min_importance)
-           .groupBy("host").agg(F.collect_set(F.struct("path", "part")).alias("low")))
+    branches = stored(style_importance(parsed).filter(F.col("importance") < min_importance), "low-branches")
+    low = branches.groupBy("host").agg(F.collect_set(F.struct("path", "part")).alias("low"))
+    if branches.count() <= MAX_BROADCAST_BRANCHES:
+        low = F.broadcast(low)
     kept = F.expr("filter(blocks, b -> low is null or not array_contains(low, struct(b.path, b.part)))")
     inside = F.expr("filter(kept, b -> b.part <> 'page')")
     return (parsed.join(low, "host", "left").withColumn("kept", kept).withColumn("inside", inside)
