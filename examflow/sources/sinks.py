@@ -65,6 +65,14 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...
     writer.format("parquet").saveAsTable(name)
 
 
+def register_view(spark: SparkSession, name: str, path: str, where: str = "true",
+                  leave_out: str | None = None) -> None:
+    """Make the Parquet folder ``path`` a catalog view, replacing one of the same name.
+    Each query lists the folder anew, so it sees every finished write."""
+    columns = f"* EXCEPT (`{leave_out}`)" if leave_out else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}` WHERE {where}")
+
+
 def load_warehouse_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Append rows to an external warehouse table over JDBC."""
     df.write.mode("append").jdbc(url, table, properties=properties)

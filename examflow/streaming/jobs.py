@@ -19,9 +19,10 @@ from examflow.operators.dedup import DEDUP_KEY
 from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_columns
 from examflow.operators.lateness import late_flag_inline
 from examflow.schemas import LANDED_COLUMNS
+from examflow.sources.sinks import register_view
 from examflow.streaming.dedup import first_copy
 from examflow.streaming.sources import read_event_stream
-from examflow.streaming.sinks import (latest_per_key, read_batches,
+from examflow.streaming.sinks import (BATCH, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -41,8 +42,8 @@ def _truncate(ts, width_micros: int):
 
 # ---- ingest of bus payloads -------------------------------------------------------------
 
-def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: dict | None = None,
+                 table: str | None = None) -> list[StreamingQuery]:
     """Parse and normalise delivered lines, keep the first delivered copy of each
     (student_id, event_id), and deliver every event to the day archive and the
     warehouse; rejected lines go to the dead-letter folder.
@@ -50,6 +51,7 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str,
     Two queries share the source: dead letters go to an exactly-once file sink;
     events pass the keyed first-copy state and a ``foreachBatch`` that writes
     both sinks under the batch id, so a replayed batch replaces its own output.
+    ``table`` names a catalog view through which the warehouse events are queried.
     """
     out = out_dir.rstrip("/")
     classified = classify_lines(lines)
@@ -70,6 +72,8 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str,
         try:
             write_batch_by_day(stamped, f"{out}/archive", batch_id)
             write_batch_by_day(stamped, f"{out}/warehouse", batch_id)
+            if table and not stamped.isEmpty():
+                register_view(spark, table, f"{out}/warehouse", leave_out=BATCH)
         finally:
             stamped.unpersist()
 
@@ -334,8 +338,14 @@ def start_view_refresh(spark: SparkSession, deduped: DataFrame, out_dir: str,
 
 def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """De-duplicate the warehouse event stream and keep the three summaries current."""
+    """De-duplicate the warehouse event stream and keep the three summaries current.
+
+    With an available-now trigger (the default) the de-duplication ends before the
+    summaries start, so that they cover everything available.
+    """
     first = start_event_dedup(spark, events, out_dir, trigger)
+    if "availableNow" in (trigger or AVAILABLE_NOW):
+        first.awaitTermination()
     deduped = read_event_stream(spark, deduped_events_path(out_dir))
     return [first] + start_view_refresh(spark, deduped, out_dir, trigger)
 
