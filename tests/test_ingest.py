@@ -124,3 +124,13 @@ def test_single_digit_clock_is_not_taken_for_an_offset(spark):
     df = spark.createDataFrame([("2026-1-1T1:1",), ("2026-01-01T10:00:00+05:30",), ("2026-01-01T10:00-01:00",)], "t string")
     got = [r[0] for r in df.select(F.date_format(parse_client_time(F.col("t")), "yyyy-MM-dd HH:mm")).collect()]
     assert got == ["2026-01-01 01:01", "2026-01-01 04:30", "2026-01-01 11:00"]
+
+
+def test_repeated_keys_do_not_depend_on_the_session(spark):
+    # A made-up line; the last value of a repeated key counts.
+    from examflow.operators.ingest import classify_lines
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    line = '{"event_id": "e1", "client_ts": "2026-03-01", "answer": "A", "answer": "B"}'
+    row = classify_lines(spark.createDataFrame([(line,)], "value string")).selectExpr(
+        "reason", "_payload['answer'] AS answer").first()
+    assert tuple(row) == ("accepted", "B")
