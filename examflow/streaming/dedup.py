@@ -1,15 +1,15 @@
 """Keyed first-copy de-duplication on Spark's state store.
 
-Rows are grouped by key in each micro-batch; per key the state remembers that a
-copy was kept. Within a micro-batch the copies of a key are ordered, so the first
-copy in delivery order wins even when several arrive together; a copy in a later
-micro-batch is dropped. With a horizon, the state keeps the arrival time of the
-kept copy; a repeat arriving later than the horizon is kept again. State is
-released by the clock, a day after the horizon: the watermark stands on the time at
-which a row is read, so it never filters one that lags behind the others.
+``first_copies`` is a streaming aggregation: per key it keeps the first copy in delivery
+order, and the times of the first and the latest micro-batch that brought a copy. Where
+the two are equal the key is new, and ``new_keys`` hands its copy on; copies that arrive
+later never pass. It runs in update mode, without a watermark, so no row is too late.
 
-Times travel through Python as microseconds, as pandas cannot hold every valid
-timestamp.
+``first_within_horizon`` keeps a repeat again when it arrives later than the horizon after
+the kept copy. Which copies are kept depends on those kept before, so a state function
+decides it. State is released by the clock, a day after the horizon: the watermark stands
+on the time at which a row is read, so it never filters one that lags behind the others.
+Times travel through Python as microseconds, as pandas cannot hold every valid timestamp.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 ARRIVAL_MICROS = "_arrival_us"
 READ_AT = "_read_at"
@@ -27,22 +27,25 @@ RELEASE_SLACK_MS = 24 * 3600 * 1000
 NO_TIME = 2 ** 63 - 1
 
 
-def _keep_first(order: list[str]):
-    """State function keeping one copy per key. It refers only to pandas, so it is
-    shipped to the Python workers by value."""
-    def fn(key, frames, state):
-        if state.exists:
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-        state.update((True,))
-        yield pdf.iloc[:1]
-    return fn
+def first_copies(stream: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per key, the first copy under ``order`` (columns ascending, nulls last) as ``copy``, with
+    ``first_read`` and ``last_read``. Write it in update mode and pass each micro-batch
+    through :func:`new_keys`."""
+    place = F.struct(*[part for i, c in enumerate(order)
+                       for part in (F.col(c).isNull().alias(f"missing_{i}"), F.col(c).alias(f"value_{i}"))])
+    return (stream.withColumn(READ_AT, F.current_timestamp()).groupBy(*key)
+            .agg(F.min_by(F.struct(*stream.columns), place).alias("copy"),
+                 F.min(READ_AT).alias("first_read"), F.max(READ_AT).alias("last_read")))
+
+
+def new_keys(batch: DataFrame) -> DataFrame:
+    """The kept copies of the keys that this micro-batch of :func:`first_copies` saw first."""
+    return batch.where("first_read = last_read").select("copy.*")
 
 
 def _keep_within_horizon(order: list[str], horizon_us: int, arrival: str, read_at: str):
     """State function keeping a copy unless the kept one arrived at most the horizon
-    earlier."""
+    earlier. It refers only to pandas, so it is shipped to the Python workers by value."""
     release_ms = horizon_us // 1000 + RELEASE_SLACK_MS
 
     def fn(key, frames, state):
@@ -63,29 +66,19 @@ def _keep_within_horizon(order: list[str], horizon_us: int, arrival: str, read_a
     return fn
 
 
-def _times(schema: StructType) -> list[str]:
-    return [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
-
-
-def first_copy(stream: DataFrame, key: list[str], order: list[str],
-               arrival_col: str | None = None, horizon_seconds: int | None = None) -> DataFrame:
-    """Keep the first copy of each key under ``order`` (columns ascending, nulls
-    last). Without a horizon state is kept for every key ever seen; with one, a copy
-    whose ``arrival_col`` time lies more than ``horizon_seconds`` after the kept
-    one's is kept again."""
-    schema, times = stream.schema, _times(stream.schema)
-    rows = stream.withColumns({c: F.coalesce(F.unix_micros(c), F.lit(NO_TIME)) for c in times})
-    if horizon_seconds is None:
-        kept = rows.groupBy(*key).applyInPandasWithState(
-            _keep_first(order), rows.schema, StructType([StructField("seen", BooleanType())]),
-            "append", GroupStateTimeout.NoTimeout)
-    else:
-        rows = (rows.withColumn(ARRIVAL_MICROS, F.col(arrival_col))
-                .withColumn(READ_AT, F.current_timestamp()).withWatermark(READ_AT, "1 minute")
-                .withColumn(READ_MICROS, F.unix_micros(READ_AT)))
-        kept = rows.groupBy(*key).applyInPandasWithState(
-            _keep_within_horizon(order, horizon_seconds * 1_000_000, ARRIVAL_MICROS, READ_MICROS), rows.schema,
-            StructType([StructField("kept_us", LongType())]), "append",
-            GroupStateTimeout.EventTimeTimeout)
+def first_within_horizon(stream: DataFrame, key: list[str], order: list[str], arrival_col: str,
+                         horizon_seconds: int) -> DataFrame:
+    """Keep the first copy of each key under ``order`` (columns ascending, nulls last), and
+    again each copy whose ``arrival_col`` time lies more than ``horizon_seconds`` after the
+    kept one's. All columns of ``stream`` pass through Python: select the needed ones first."""
+    schema = stream.schema
+    times = [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
+    rows = (stream.withColumns({c: F.coalesce(F.unix_micros(c), F.lit(NO_TIME)) for c in times})
+            .withColumn(ARRIVAL_MICROS, F.col(arrival_col))
+            .withColumn(READ_AT, F.current_timestamp()).withWatermark(READ_AT, "1 minute")
+            .withColumn(READ_MICROS, F.unix_micros(READ_AT)))
+    kept = rows.groupBy(*key).applyInPandasWithState(
+        _keep_within_horizon(order, horizon_seconds * 1_000_000, ARRIVAL_MICROS, READ_MICROS), rows.schema,
+        StructType([StructField("kept_us", LongType())]), "append", GroupStateTimeout.EventTimeTimeout)
     back = {c: F.timestamp_micros(F.nullif(F.col(c), F.lit(NO_TIME))) for c in times}
     return kept.withColumns(back).select(*schema.names)

@@ -20,7 +20,7 @@ from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_colum
 from examflow.operators.lateness import late_flag_inline
 from examflow.schemas import LANDED_COLUMNS
 from examflow.sources.sinks import register_view
-from examflow.streaming.dedup import first_copy
+from examflow.streaming.dedup import first_copies, first_within_horizon, new_keys
 from examflow.streaming.sources import read_event_stream
 from examflow.streaming.sinks import (BATCH, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
@@ -62,10 +62,10 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: d
                        f"{out}/_checkpoints/dead_letters", trigger)
     accepted = (classified.where(F.col("reason") == ACCEPTED)
                 .select("line_id", "publish_ts", *normalized_columns()))
-    kept = first_copy(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"])
+    kept = first_copies(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"])
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        stamped = (batch.withColumn("process_ts",
+        stamped = (new_keys(batch).withColumn("process_ts",
                                     F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
                    .select(*INGEST_COLUMNS))
         stamped.persist()
@@ -77,7 +77,7 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: d
         finally:
             stamped.unpersist()
 
-    q_events = _start(kept.writeStream.foreachBatch(deliver).outputMode("append"),
+    q_events = _start(kept.writeStream.foreachBatch(deliver).outputMode("update"),
                       "ingest_events", f"{out}/_checkpoints/events", trigger)
     return [q_rejects, q_events]
 
@@ -103,12 +103,12 @@ def start_dedup_horizon(spark: SparkSession, lines: DataFrame, out_dir: str,
     out = out_dir.rstrip("/")
     classified = classify_lines(lines)
     accepted = (classified.where(F.col("reason") == ACCEPTED)
-                .select("line_id", "publish_ts", *normalized_columns()))
-    kept = first_copy(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"],
-                      arrival_col="publish_ts", horizon_seconds=horizon_hours * 3600)
-    cols = kept.select("line_id", "event_id", "student_id", "event_type", "session_id",
-                       "event_time", "publish_ts")
-    return _start(cols.writeStream.format("parquet").option("path", f"{out}/kept")
+                .select("line_id", "publish_ts", *normalized_columns())
+                .select("line_id", "event_id", "student_id", "event_type", "session_id",
+                        "event_time", "publish_ts"))
+    kept = first_within_horizon(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"],
+                                arrival_col="publish_ts", horizon_seconds=horizon_hours * 3600)
+    return _start(kept.writeStream.format("parquet").option("path", f"{out}/kept")
                   .outputMode("append"), "dedup_horizon", f"{out}/_checkpoints/kept", trigger)
 
 
@@ -142,11 +142,23 @@ def read_reject_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_event_dedup(spark: SparkSession, events: DataFrame, out_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """De-duplicated warehouse events: the first copy of each (student_id, event_id)
-    in load order, appended to an exactly-once file sink that later jobs stream from."""
+    in load order, appended to an exactly-once file sink that later jobs stream from.
+
+    The first copies are written per micro-batch. A micro-batch that is repeated after a
+    failure writes the same rows to new files, so a second query, which is returned, passes
+    each key on once. With an available-now trigger (the default) the first query has ended
+    when this returns.
+    """
     out = out_dir.rstrip("/")
     order = ["process_ts"] + [c for c in LANDED_COLUMNS if c != "process_ts"]
-    kept = first_copy(events.select(*LANDED_COLUMNS), list(DEDUP_KEY), order)
-    return _start(kept.writeStream.format("parquet").option("path", f"{out}/events")
+    copies = first_copies(events.select(*LANDED_COLUMNS), list(DEDUP_KEY), order)
+    first = _start(copies.writeStream.outputMode("update")
+                   .foreachBatch(lambda df, bid: write_batch(new_keys(df), f"{out}/first_copies", bid)),
+                   "event_first_copies", f"{out}/_checkpoints/first_copies", trigger)
+    if "availableNow" in (trigger or AVAILABLE_NOW):
+        first.awaitTermination()
+    once = read_event_stream(spark, f"{out}/first_copies/{BATCH}=*").dropDuplicates(list(DEDUP_KEY))
+    return _start(once.writeStream.format("parquet").option("path", f"{out}/events")
                   .outputMode("append"), "event_dedup", f"{out}/_checkpoints/events", trigger)
 
 

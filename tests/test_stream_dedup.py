@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 
-from examflow.schemas import EVENT_LINE
+from examflow.schemas import EVENT_LINE, LANDED_EVENT
 from examflow.streaming import jobs
-from examflow.streaming.sources import read_line_stream
+from examflow.streaming.sources import read_event_stream, read_line_stream
 
 FIELDS = "line_id long, source_file string, line_no int, publish_ts string, value string"
 
@@ -32,3 +32,33 @@ def test_late_lines_and_far_times_survive_a_restart(spark, scratch_dir):
     kept = jobs.read_dedup_horizon(spark, out).selectExpr("line_id", "cast(event_time as string) t").collect()
     assert {r.line_id: r.t for r in kept} == {
         1: "2026-02-02 12:00:00", 2: "9999-12-31 23:59:59.999999", 3: None, 5: "9999-12-31 23:59:59.999999"}
+
+
+def test_ingest_delivers_the_first_copy_once(spark, scratch_dir):
+    feed, out = f"{scratch_dir}/ingest-feed", f"{scratch_dir}/ingest-out"
+    batches = [[(2, "2026-02-02 12:00:05", "a", "2026-02-02T12:00:00"), (1, "2026-02-02 12:00:00", "a", None),
+                (3, "2026-02-02 12:00:01", "b", "9999-12-31T23:59:59.999999")],
+               [(4, "2026-02-02 10:30:00", "c", None), (5, "2026-02-02 11:00:00", "a", None),
+                (6, "2026-02-05 12:30:00", "b", None)],
+               [(7, "2026-02-05 12:40:00", "c", None)]]
+    for rows in batches:
+        deliver(spark, feed, rows)
+        for query in jobs.start_ingest(spark, read_line_stream(spark, feed), out):
+            query.awaitTermination()
+    got = jobs.read_ingest_warehouse(spark, out).selectExpr("event_id", "line_id", "cast(event_time as string) t").collect()
+    assert sorted(map(tuple, got)) == [("a", 1, None), ("b", 3, "9999-12-31 23:59:59.999999"), ("c", 4, None)]
+
+
+def test_warehouse_events_pass_once_even_if_a_micro_batch_is_written_again(spark, scratch_dir):
+    feed, out = f"{scratch_dir}/events-feed", f"{scratch_dir}/events-out"
+    empty = spark.createDataFrame([], LANDED_EVENT)
+    for rows in ([("a", "S1", 5), ("a", "S1", 3), ("b", None, 4)], [("a", "S1", 9), ("b", None, 9), ("b", "S1", 9)]):
+        made_up = spark.createDataFrame(rows, "event_id string, student_id string, s long").selectExpr(
+            "event_id", "student_id", "timestamp_seconds(s) process_ts")
+        empty.unionByName(made_up, allowMissingColumns=True).write.mode("append").parquet(feed)
+        jobs.start_event_dedup(spark, read_event_stream(spark, feed), out).awaitTermination()
+        again = spark.read.schema(LANDED_EVENT).parquet(f"{out}/first_copies/batch_id=0")
+        again.write.mode("append").parquet(f"{out}/first_copies/batch_id=0")
+    got = spark.read.parquet(jobs.deduped_events_path(out)).selectExpr(
+        "event_id", "student_id", "unix_seconds(process_ts) s").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", "S1", 3), ("b", "S1", 9), ("b", None, 4)]
