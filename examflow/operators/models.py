@@ -28,9 +28,9 @@ def _sigmoid(x):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def calibrate_difficulty(events: DataFrame, iterations: int = 10, ability_prior: float = 1.0,
-                         difficulty_prior: float = 2.0, max_step: float = 1.0,
-                         checkpoint_every: int = 2) -> tuple[DataFrame, DataFrame]:
+def calibrate_difficulty(events: DataFrame, questions: DataFrame | None = None, tolerance: float = 0.001,
+                         max_iterations: int = 200, ability_prior: float = 1.0, difficulty_prior: float = 2.0,
+                         max_step: float = 1.0, check_every: int = 2) -> tuple[DataFrame, DataFrame]:
     """Fit a Rasch model P(correct) = sigmoid(ability - difficulty) by alternating
     Newton steps with Gaussian priors, as joins and aggregations on Spark.
 
@@ -39,40 +39,61 @@ def calibrate_difficulty(events: DataFrame, iterations: int = 10, ability_prior:
     The outcomes are hash-partitioned by student once and checkpointed; the
     abilities come out of an aggregation by student with the same partitioning, so
     the large outcome table is not shuffled again in any iteration.
-    Parameters are checkpointed to the shared checkpoint folder every
-    ``checkpoint_every`` iterations, so the lineage stays short and a lost
-    executor recomputes at most one iteration. Returns (questions, students).
+
+    Every ``check_every`` iterations the parameters are checkpointed to the shared
+    folder, so a lost executor recomputes little, and all are moved by the common amount
+    that suits the priors best, which single steps approach only slowly. The fit ends when
+    no difficulty changed by more than ``tolerance``; ``converged`` is false if
+    ``max_iterations`` came first.
+
+    Returns (questions, students). With ``questions``, a bank table, its questions without a
+    first answer are added with 0 answers and no difficulty.
     """
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     y = first_answer_outcomes(events).repartition(partitions, "student_id").checkpoint()
     b = y.select(*QUESTION).distinct().withColumn("difficulty", F.lit(0.0))
     theta = y.select("student_id").distinct().withColumn("ability", F.lit(0.0))
     inv_a, inv_d = 1.0 / ability_prior ** 2, 1.0 / difficulty_prior ** 2
-    for i in range(iterations):
-        p = _sigmoid(F.col("ability") - F.col("difficulty"))
-        q_stats = (y.join(theta, "student_id").join(b, list(QUESTION))
-                   .groupBy(*QUESTION, "difficulty")
-                   .agg(F.sum(p - F.col("y")).alias("_g"), F.sum(p * (1 - p)).alias("_h")))
-        step = ((F.col("_g") - F.col("difficulty") * inv_d) / (F.col("_h") + inv_d))
-        b = q_stats.select(*QUESTION, (F.col("difficulty")
-                                       + F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step)))
-                           .alias("difficulty"), (F.lit(1.0) / F.sqrt(F.col("_h") + inv_d)).alias("se"))
-        s_stats = (y.join(theta, "student_id").join(b.select(*QUESTION, "difficulty"), list(QUESTION))
-                   .groupBy("student_id", "ability")
-                   .agg(F.sum(F.col("y") - p).alias("_g"), F.sum(p * (1 - p)).alias("_h")))
-        step = ((F.col("_g") - F.col("ability") * inv_a) / (F.col("_h") + inv_a))
-        theta = s_stats.select("student_id", (F.col("ability")
-                                              + F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step)))
-                               .alias("ability"))
-        if (i + 1) % checkpoint_every == 0:
-            b, theta = b.checkpoint(), theta.checkpoint()
+    p = _sigmoid(F.col("ability") - F.col("difficulty"))
+
+    def bounded(step):
+        return F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step))
+
+    iterations, converged = 0, False
+    while not converged and iterations < max_iterations:
+        for _ in range(check_every):
+            q_stats = (y.join(theta, "student_id").join(b.select(*QUESTION, "difficulty"), list(QUESTION))
+                       .groupBy(*QUESTION, "difficulty")
+                       .agg(F.sum(p - F.col("y")).alias("_g"), F.sum(p * (1 - p)).alias("_h")))
+            step = bounded((F.col("_g") - F.col("difficulty") * inv_d) / (F.col("_h") + inv_d))
+            b = q_stats.select(*QUESTION, (F.col("difficulty") + step).alias("difficulty"),
+                               (F.lit(1.0) / F.sqrt(F.col("_h") + inv_d)).alias("se"), F.abs(step).alias("change"))
+            s_stats = (y.join(theta, "student_id").join(b.select(*QUESTION, "difficulty"), list(QUESTION))
+                       .groupBy("student_id", "ability")
+                       .agg(F.sum(F.col("y") - p).alias("_g"), F.sum(p * (1 - p)).alias("_h")))
+            step = bounded((F.col("_g") - F.col("ability") * inv_a) / (F.col("_h") + inv_a))
+            theta = s_stats.select("student_id", (F.col("ability") + step).alias("ability"))
+            iterations += 1
+        b, theta = b.checkpoint(), theta.checkpoint()
+        of_b = b.agg(F.max("change").alias("change"), F.sum("difficulty").alias("sum"), F.count(F.lit(1)).alias("n")).first()
+        of_theta = theta.agg(F.sum("ability").alias("sum"), F.count(F.lit(1)).alias("n")).first()
+        if not of_b["n"]:
+            converged = True
+            break
+        common = ((of_theta["sum"] * inv_a + of_b["sum"] * inv_d) / (of_theta["n"] * inv_a + of_b["n"] * inv_d))
+        b = b.withColumn("difficulty", F.col("difficulty") - common)
+        theta = theta.withColumn("ability", F.col("ability") - common)
+        converged = max(of_b["change"], abs(common)) <= tolerance
     counts = y.groupBy(*QUESTION).agg(F.count(F.lit(1)).alias("answers"),
                                       (1 - F.avg("y")).alias("wrong_rate"))
-    questions = (b.join(counts, list(QUESTION))
-                 .select(*QUESTION, "answers", "wrong_rate", "difficulty",
-                         F.col("se").alias("difficulty_se"),
-                         F.lit(iterations).alias("iterations")))
-    return questions, theta
+    fitted = b.join(counts, list(QUESTION))
+    if questions is not None:
+        bank = questions.select(*QUESTION).where(F.col("test_id").isNotNull() & present(F.col("question_id"))).distinct()
+        fitted = fitted.join(bank, list(QUESTION), "full")
+    return fitted.select(
+        *QUESTION, F.coalesce("answers", F.lit(0).cast("long")).alias("answers"), "wrong_rate", "difficulty",
+        F.col("se").alias("difficulty_se"), F.lit(iterations).alias("iterations"),
+        F.lit(converged).alias("converged")), theta
 
 
 def question_features(events: DataFrame, questions: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def difficulty_tag_model(events: DataFrame, questions: DataFrame, seed: int = 7,
     (over held-out questions with at least ``min_answers`` answer_submit rows) and
     the share of the most common tag among them next to each prediction. Only the
     two summary numbers reach the driver."""
-    feats = question_features(events, questions)
+    feats = question_features(events, questions).checkpoint()  # one row per question, read in every pass below
     tagged = feats.where(F.col("difficulty_tag").isin(*TAGS))
     held = F.pmod(F.xxhash64(*QUESTION, F.lit(seed)), F.lit(5)) == 0
     train, test = tagged.where(~held), tagged.where(held)
