@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from examflow.functions.time import hour_of_day
+from examflow.functions.time import MICROS_PER_HOUR, floor_div, hour_of_day
 from examflow.functions.values import present
 from examflow.operators import redelivery, sessions, views
 from examflow.schemas import LANDED_EVENT
-from examflow.session import checkpoint_root, run_folder
+from examflow.session import run_folder
 from examflow.sources.sinks import write_partitioned_by_day
 from examflow.operators.dedup import dedup_landed_events as dedup
 from examflow.sources.tables import LANDED_EVENTS, read_table
@@ -69,12 +69,14 @@ def register_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five reporting views; return each name with the row count that a
     SQL query over the view returns.
 
-    The de-duplicated events are checkpointed to the shared checkpoint folder
-    first, so every view, and every later SQL query on them, reads that one
-    materialised copy instead of repeating the de-duplication.
+    The de-duplicated events are written to the shared checkpoint folder as Parquet
+    first, so every view, and every later SQL query on them, reads only the columns
+    and rows it needs of that one copy instead of repeating the de-duplication.
     """
-    checkpoint_root(spark)
-    names = views.register_views(events_fact(spark, data_dir).checkpoint())
+    events = events_fact(spark, data_dir)
+    path = f"{run_folder(spark, 'reporting-events')}/events"
+    events.write.parquet(path)
+    names = views.register_views(spark.read.schema(events.schema).parquet(path))
     counts = [spark.sql(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM {n}")
               for n in names]
     out = counts[0]
@@ -83,20 +85,22 @@ def register_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _by_hour(df: DataFrame, ts: str) -> DataFrame:
-    return (df.where(F.col(ts).isNotNull())
-            .groupBy(hour_of_day(F.col(ts)).alias("hour_of_day"))
-            .agg(F.count(F.lit(1)).alias("sessions")))
+def sessions_by_hour(sessions: DataFrame, ts: str, calendar: bool = False) -> DataFrame:
+    """Sessions by the UTC hour of ``ts``: by hour of the day (``hour_of_day``, 0 to 23), or
+    with ``calendar`` by each hour of each day (``hour_start``)."""
+    hour = (F.timestamp_micros(floor_div(F.unix_micros(F.col(ts)), MICROS_PER_HOUR) * MICROS_PER_HOUR).alias("hour_start")
+            if calendar else hour_of_day(F.col(ts)).alias("hour_of_day"))
+    return sessions.where(F.col(ts).isNotNull()).groupBy(hour).agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def kpi_session_completions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sessions by UTC hour of their end marker."""
-    return _by_hour(completed_sessions_view(spark, data_dir), "session_end_time")
+    return sessions_by_hour(completed_sessions_view(spark, data_dir), "session_end_time")
 
 
 def kpi_session_starts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with a start marker by UTC hour of the start."""
-    return _by_hour(session_summary_view(spark, data_dir), "session_start_time")
+    return sessions_by_hour(session_summary_view(spark, data_dir), "session_start_time")
 
 
 def kpi_wrong_answers_by_question(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from examflow.operators.dedup import dedup_landed_events
 from examflow.operators.sessions import session_expiry_gaps, session_facts, session_facts_fallback_key
+from examflow.plans.session_reports import sessions_by_hour
 from examflow.schemas import LANDED_EVENT
 
 BASE = dt.datetime(2026, 2, 2, 8, 0)
@@ -101,3 +102,12 @@ def test_results_ignore_partitioning(spark):
     b = sorted(map(tuple, session_facts(dedup_landed_events(df.repartition(7, "event_type"))).collect()),
                key=str)
     assert a == b
+
+
+def test_sessions_by_hour_of_day_or_calendar_hour(spark):
+    ends = spark.sql("""SELECT timestamp(t) AS t FROM VALUES ('2026-02-02 08:00:00'), ('2026-02-02 08:59:59'),
+                        ('2026-02-03 08:30:00'), ('1969-12-31 23:30:00'), (null) AS ends(t)""")
+    assert sorted(map(tuple, sessions_by_hour(ends, "t").collect())) == [(8, 3), (23, 1)]
+    by_date = sessions_by_hour(ends, "t", calendar=True).selectExpr("cast(hour_start as string)", "sessions")
+    assert sorted(map(tuple, by_date.collect())) == [
+        ("1969-12-31 23:00:00", 1), ("2026-02-02 08:00:00", 2), ("2026-02-03 08:00:00", 1)]
