@@ -1,9 +1,11 @@
 """Packing of documents into training windows by lexical retrieval.
 
-Documents are read in shards of bounded size. Each shard gets an inverted index over its
+The documents that hold each word are counted over the whole corpus. Documents are then sorted
+by the rarest of their words that could still fill a shard, and cut into shards of bounded size,
+so related documents meet wherever they were stored. Each shard gets an inverted index over its
 words; a seed document asks it by BM25 for its best unused neighbours, which fill the seed's
 window one after the other. The document that does not fit whole is cut, and its rest seeds
-the next window. No text or token is shuffled: a shard is packed where it is read.
+the next window.
 """
 
 from __future__ import annotations
@@ -12,15 +14,17 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from examflow.llm.text import documents
+from examflow.llm.shingles import word_hashes
+from examflow.llm.text import documents, stored
 
 WINDOW = 2048
 END_ID = 1
@@ -32,8 +36,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 UNEVEN_SPACE = r"[\s\x0b\x{85}\p{Z}][ \n]"
 #: A word that starts with white space and ends without: such words may be encoded in a row.
 JOINABLE = r"(?s)^[ \n].*[^\s\x0b\x{85}\p{Z}]$"
-#: Words in more than this share of a shard's texts don't count for retrieval.
+#: Words in more than this share of all texts don't count for retrieval.
 STOP_SHARE = 0.1
+#: Most words whose frequency is sent to every executor; the rarest ones beyond share one frequency.
+MAX_WORDS = 16_000_000
+#: Words by which documents are sorted, the first one first.
+ROUTE_WORDS = 3
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -79,8 +87,8 @@ def tokenizer(folder: str) -> Tokenizer:
     return Tokenizer(folder)
 
 
-def encode_texts(texts: pa.Array, encoder: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Token ids of all texts in one array, each text's token count, and per word its code and text.
+def encode_texts(texts: pa.Array, encoder: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in one array, and each text's token count.
 
     A token never reaches over a change from visible character to white space, so a text may
     be encoded word by word, each with the white space before it. Every distinct word of the
@@ -108,28 +116,54 @@ def encode_texts(texts: pa.Array, encoder: Tokenizer) -> tuple[np.ndarray, np.nd
     lengths = sizes[codes]
     ends = np.cumsum(lengths)
     ids = table[np.arange(int(lengths.sum())) + np.repeat(starts[codes] - (ends - lengths), lengths)]
-    return ids, np.bincount(owner, lengths, len(texts)).astype(np.int64), codes, owner
+    return ids, np.bincount(owner, lengths, len(texts)).astype(np.int64)
+
+
+def held_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, and each pair of a text and a word it holds, with its count."""
+    hashes, counts = word_hashes(texts)
+    words, codes = np.unique(hashes.view(np.int64), return_inverse=True)
+    width = max(len(words), 1)
+    pair, tf = np.unique(np.repeat(np.arange(len(texts)), counts) * width + codes, return_counts=True)
+    return words, pair // width, pair % width, tf
+
+
+@dataclass
+class Frequencies:
+    """In how many of all texts each word occurs; words that are not listed are in ``rest`` at most."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    rest: int
+    n_texts: int
+    mean_size: float
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(words), self.rest)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.counts[at], self.rest)
 
 
 class Bm25Index:
-    """An inverted index over the words of one shard that are neither unique nor very common."""
-
-    def __init__(self, codes: np.ndarray, owner: np.ndarray, n_texts: int, k1: float = 1.2, b: float = 0.75):
-        width = int(codes.max(initial=0)) + 1
-        pair, tf = np.unique(owner * width + codes, return_counts=True)
-        text, word = pair // width, pair % width
-        df = np.bincount(word, minlength=width)
-        idf = np.log((n_texts - df + 0.5) / (df + 0.5))
-        useful = (df[word] > 1) & (df[word] <= max(2, STOP_SHARE * n_texts)) & (idf[word] > 0)
+    """An inverted index over the words of one shard that are neither unique nor very common.
+
+    Words weigh by their frequency in the whole corpus, texts by their bytes.
+    """
+
+    def __init__(self, texts: pa.Array, known: Frequencies, k1: float = 1.2, b: float = 0.75):
+        words, text, word, tf = held_words(texts)
+        n_texts, df = len(texts), known.of(words)
+        idf = np.log((known.n_texts - df + 0.5) / (df + 0.5))
+        useful = ((np.bincount(word, minlength=len(words)) > 1) & (df <= max(2, STOP_SHARE * known.n_texts)) & (idf > 0))[word]
         text, word, tf = text[useful], word[useful], tf[useful]
-        size = np.bincount(owner, minlength=n_texts)
-        norm = k1 * (1 - b + b * size / max(size.mean(), 1)) if n_texts else size
+        norm = k1 * (1 - b + b * pc.binary_length(texts).to_numpy(zero_copy_only=False) / max(known.mean_size, 1))
         weight = idf[word] * tf * (k1 + 1) / (tf + norm[text])
         self.n_texts, self.words = n_texts, word
         self.first = np.searchsorted(text, np.arange(n_texts + 1))
         by_word = np.argsort(word, kind="stable")
         self.texts, self.weights = text[by_word], weight[by_word].astype(np.float32)
-        self.post = np.searchsorted(word[by_word], np.arange(width + 1))
+        self.post = np.searchsorted(word[by_word], np.arange(len(words) + 1))
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All texts of the shard by falling score for the words of ``seed``; ties by position."""
@@ -176,12 +210,13 @@ def pack_shard(sizes: np.ndarray, index: Bm25Index, window: int = WINDOW) -> lis
     return pieces
 
 
-def _packed(ids: pa.Array, texts: pa.Array, folder: str, first_sequence: int, window: int) -> tuple[pa.RecordBatch, int]:
-    tokens, counts, codes, owner = encode_texts(texts, tokenizer(folder))
+def _packed(ids: pa.Array, texts: pa.Array, known: Frequencies, folder: str, first_sequence: int,
+            window: int) -> tuple[pa.RecordBatch, int]:
+    tokens, counts = encode_texts(texts, tokenizer(folder))
     before = np.cumsum(counts) - counts
     tokens = np.insert(tokens, before + counts, END_ID).astype("<u4")
     before, counts = before + np.arange(len(counts)), counts + 1
-    pieces = np.array(pack_shard(counts, Bm25Index(codes, owner, len(texts)), window), np.int64).reshape(-1, 5)
+    pieces = np.array(pack_shard(counts, Bm25Index(texts, known), window), np.int64).reshape(-1, 5)
     text, start, length, sequence, offset = pieces.T
     at = before[text] + start
     sums = np.fromiter((zlib.crc32(tokens[a:b]) for a, b in zip(at, at + length)), np.int64, len(at))
@@ -190,44 +225,101 @@ def _packed(ids: pa.Array, texts: pa.Array, folder: str, first_sequence: int, wi
     return pa.RecordBatch.from_arrays(columns, names), int(sequence.max(initial=-1)) + 1
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame:
+def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, pa.Array]]:
+    """Rows in a row of about ``limit`` bytes of text, and their texts, null ones as empty."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+
+    def shard() -> tuple[pa.Table, pa.Array]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        return table, pa.concat_arrays(pc.fill_null(table["text"].cast(pa.large_string()), "").chunks)
+
+    for batch in batches:
+        lengths = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            done = int(lengths[start - 1]) if start else 0
+            stop = int(np.searchsorted(lengths, done + limit - size)) + 1
+            part = batch.slice(start, stop - start)
+            held.append(part)
+            start += len(part)
+            size += int(lengths[start - 1]) - done
+            if size >= limit:
+                yield shard()
+                held, size = [], 0
+    if held:
+        yield shard()
+
+
+def word_frequencies(docs: DataFrame, n_texts: int, mean_size: float) -> Frequencies:
+    """The number of texts that hold each word, over all of ``docs``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _shards(batches, SHARD_CHARS):
+            words, _, word, _ = held_words(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(word, minlength=len(words)))], ["word", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
+                    .agg(F.sum("n").alias("n")).filter("n > 1"), "word-frequencies")
+    least, listed = 2, 0
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        listed += row["count"]
+        if listed > MAX_WORDS:
+            least = row["n"] + 1
+            break
+    table = counts.filter(F.col("n") >= least).toArrow()
+    words, n = table["word"].to_numpy(), table["n"].to_numpy()
+    order = np.argsort(words)
+    return Frequencies(words[order], n[order].astype(np.float32), least - 1, n_texts, mean_size)
+
+
+def route_keys(texts: pa.Array, known: Frequencies, least: float) -> np.ndarray:
+    """Per text, its rarest words that at least ``least`` texts hold, then its most frequent
+    other shared words, as numbers to sort by."""
+    words, text, word, _ = held_words(texts)
+    df = known.of(words)
+    fits = ((df > known.rest) & (df <= max(2, STOP_SHARE * known.n_texts)))[word]
+    text, word = text[fits], word[fits]
+    order = np.lexsort((word, np.where(df >= least, df - known.n_texts - 1, -df)[word], text))
+    text, word = text[order], word[order]
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    keys = np.zeros((len(texts), ROUTE_WORDS), np.int64)
+    first = place < ROUTE_WORDS
+    keys[text[first], place[first]] = words[word[first]]
+    return keys
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, shard_chars: int = SHARD_CHARS) -> DataFrame:
     """One row per piece of a document, with the sequence and offset where it lies.
 
     A null text counts as empty and still gives its end token. Repeated rows and null ids
     are packed as documents of their own. Other columns of ``docs`` are not read. Sequence
-    ids are unique; their upper bits name the read partition, so a repeated task gives the
-    same ids.
+    ids are unique; their upper bits name the range of the sorted documents.
     """
+    docs = docs.select("doc_id", "text")
+    spark = docs.sparkSession
+    n_texts, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shared = spark.sparkContext.broadcast(word_frequencies(docs, n_texts, size / max(n_texts, 1)))
+    n_ranges = int(size / (0.8 * shard_chars)) + 1  # ranges differ in size; most stay under one shard
+    keys = [f"key{i}" for i in range(ROUTE_WORDS)]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, texts in _shards(batches, shard_chars):
+            found = route_keys(texts, shared.value, n_texts / n_ranges / 2)
+            for i, key in enumerate(keys):
+                table = table.append_column(key, pa.array(found[:, i]))
+            yield from table.to_batches()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() << 36
-        held: list[pa.RecordBatch] = []
-        size = 0
-
-        def shard() -> pa.RecordBatch:
-            nonlocal next_sequence
-            table = pa.Table.from_batches(held).combine_chunks()
-            texts = pc.fill_null(table["text"].cast(pa.large_string()), "").combine_chunks()
-            out, n = _packed(table["doc_id"].combine_chunks(), texts, tokenizer_dir, next_sequence, window)
+        for table, texts in _shards(batches, shard_chars):
+            out, n = _packed(table["doc_id"].combine_chunks(), texts, shared.value, tokenizer_dir, next_sequence, window)
             next_sequence += n
-            return out
-
-        for batch in batches:
-            lengths = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < len(batch):
-                done = int(lengths[start - 1]) if start else 0
-                stop = int(np.searchsorted(lengths, done + SHARD_CHARS - size)) + 1
-                part = batch.slice(start, stop - start)
-                held.append(part)
-                start += len(part)
-                size += int(lengths[start - 1]) - done
-                if size >= SHARD_CHARS:
-                    yield shard()
-                    held, size = [], 0
-        if held:
-            yield shard()
-
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+            yield out
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    routed = stored(docs.mapInArrow(route, f"doc_id {id_type}, text string, " + ", ".join(f"{k} long" for k in keys)), "routed")
+    return (routed.repartitionByRange(n_ranges, *keys, "doc_id").sortWithinPartitions(*keys, "doc_id", "text")
+            .select("doc_id", "text").mapInArrow(pack, PIECES))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,3 +222,14 @@ def test_packing_is_an_exact_round_trip(docs, empty):
             filled += length
         assert filled <= 2048 and filled & (filled - 1) == 0
     assert packing.pack_documents(empty, folder).count() == 0
+
+
+def test_related_documents_share_a_window_wherever_they_are_stored(spark):
+    # Invented texts: 40 subjects with two documents each, stored far apart.
+    texts = [" ".join(f"s{i % 40}w{(7 * j + i // 40) % 90}" for j in range(80)) for i in range(80)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "doc_id long, text string")
+    size = sum(map(len, texts))
+    windows = defaultdict(set)
+    for p in packing.pack_documents(df, os.environ["TOKENIZER_DIR"], shard_chars=size // 4).collect():
+        windows[p.doc_id].add(p.sequence_id)
+    assert sum(bool(windows[i] & windows[i + 40]) for i in range(40)) >= 32
