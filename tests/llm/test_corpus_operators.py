@@ -186,6 +186,16 @@ def test_trusted_words_score_higher(spark):
     assert min(s for i, (s,) in scores.items() if i % 2) > 0 > max(s for i, (s,) in scores.items() if not i % 2)
 
 
+def test_bad_documents_are_dropped_and_good_ones_kept(spark, sf001):
+    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("held", quality.held_out(quality.F.col("doc_id")))
+    label = {r.doc_id: r.quality for r in labels.collect() if r.held or r.quality == 0}
+    found = Counter((label[r.doc_id], r.kept) for r in quality.document_quality(spark, folder).select(
+        "doc_id", "base_failed", "kept").collect() if r.doc_id in label and not r.base_failed)
+    assert found[0, True] <= 0.05 * (found[0, True] + found[0, False])
+    assert found[1, False] <= 0.05 * (found[1, True] + found[1, False])
+
+
 def test_toxicity_sees_through_obfuscation(spark, empty):
     # Invented texts; every third one holds a mild insult, some of them in disguise.
     disguises = ["moron", "m0r0n", "m o r o n", "morooon"]
