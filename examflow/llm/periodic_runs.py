@@ -48,7 +48,8 @@ def tiles(docs: DataFrame, first_octave: int = FIRST_OCTAVE) -> DataFrame:
               'words', array_join(slice(
                 _words, int(greatest(0L, begin - {reach})) + 1,
                 int(least(size(_words), shiftleft({(STEP_OCTAVES + 4) * first_octave}L, level)))), ' ')))))""")
-    return (docs.select("doc_id", text_key().alias("text_key"), words(text_of()).alias("_words"))
+    once = F.explode(F.array(words(text_of())))  # a generator's output isn't worked out anew at each use
+    return (docs.select("doc_id", text_key().alias("text_key"), once.alias("_words"))
             .filter(F.size("_words") >= MIN_WORDS).select("doc_id", "text_key", F.inline(found)))
 
 
