@@ -231,6 +231,7 @@ def collapse_runs(docs: DataFrame, first_octave: int = FIRST_OCTAVE) -> DataFram
     """
     runs = stored(periodic_runs(docs, first_octave).groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")), "runs")
+    runs = runs.hint("merge")  # the runs grow with the corpus, so they are never broadcast
     keyed = docs.drop("runs").select("*", text_key().alias("_key")).alias("d")
     joined = keyed.join(runs.alias("r"), F.expr("d.doc_id <=> r.doc_id and d._key = r.text_key"), "left")
     found = F.expr(
