@@ -20,14 +20,15 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def first_answers(events: DataFrame) -> DataFrame:
     """Per (student_id, test_id, question_id), all present: the first answer_submit by
-    event_time (nulls last, ties to the smallest event_id), with its time and flag."""
+    event_time (nulls last, ties to the smallest event_id), with its time, flag and answer."""
     rows = events.where((F.col("event_type") == "answer_submit") & F.col("student_id").isNotNull()
                         & F.col("test_id").isNotNull() & present(F.col("question_id")))
     order = F.struct(F.col("event_time").isNull(), F.col("event_time"), F.col("event_id"))
     return rows.groupBy(*TRIPLE).agg(
         F.min_by(F.struct(F.col("event_time").alias("first_time"),
-                          F.col("is_correct_answer").alias("first_correct")), order).alias("_f")
-    ).select(*TRIPLE, "_f.first_time", "_f.first_correct")
+                          F.col("is_correct_answer").alias("first_correct"),
+                          F.col("answer").alias("first_answer")), order).alias("_f")
+    ).select(*TRIPLE, "_f.first_time", "_f.first_correct", "_f.first_answer")
 
 
 def student_test_scores(events: DataFrame, tests: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from examflow.functions.time import MICROS_PER_MINUTE, micros_between, utc_date, whole_seconds_between
 from examflow.functions.values import present, spread_key
@@ -16,10 +16,8 @@ def _is_submission():
     return F.coalesce(F.col("event_type").isin(*SUBMISSION_TYPES), F.lit(False))
 
 
-def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINUTES,
-                          tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
-    """Each submission with its session's expiry time, whether it came later, how many
-    whole seconds late and whether that is within the tolerance.
+def with_expiry(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
+    """Each submission with ``expires_at``, its session's expiry time, and ``is_late``.
 
     The session start comes from a window over the session id in the same pass as
     the events (no second read, no join). Events without a session id are keyed by
@@ -34,8 +32,15 @@ def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINU
     joined = (keyed.withColumn("_start", F.min(F.when(is_start, F.col("event_time"))).over(session))
               .where(_is_submission()))
     expires = F.col("_start") + F.expr(f"INTERVAL {ttl_minutes} MINUTES")
-    late = joined.withColumn("expires_at", expires).withColumn(
-        "is_late", F.col("event_time") > F.col("expires_at"))
+    return (joined.withColumn("expires_at", expires)
+            .withColumn("is_late", F.col("event_time") > F.col("expires_at")).drop("_k", "_n", "_start"))
+
+
+def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINUTES,
+                          tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
+    """Each submission with its session's expiry time, whether it came later, how many
+    whole seconds late and whether that is within the tolerance."""
+    late = with_expiry(events, ttl_minutes)
     seconds = F.when(F.col("is_late"), whole_seconds_between(F.col("expires_at"),
                                                              F.col("event_time")))
     out = late.withColumn("seconds_late", seconds).withColumn(
@@ -45,19 +50,24 @@ def late_submission_audit(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINU
                       "event_time", "expires_at", "is_late", "seconds_late", "within_tolerance")
 
 
+def late_inline(ttl_minutes: int = DEFAULT_TTL_MINUTES) -> Column:
+    """Whether a row is a late submission, judged by its payload alone; null where it can't say."""
+    ttl = ttl_minutes * MICROS_PER_MINUTE
+    return (F.when(~_is_submission(), F.lit(False))
+            .when(F.col("session_start_time").isNotNull(),
+                  micros_between(F.col("session_start_time"), F.col("event_time")) > ttl)
+            .otherwise(F.col("is_late_submission_flag")))
+
+
 def late_flag_inline(events: DataFrame, ttl_minutes: int = DEFAULT_TTL_MINUTES) -> DataFrame:
     """Judge each row alone: a submission is late when its time is after the payload's
     session start plus the TTL; without a payload start the client's flag is used."""
-    ttl = ttl_minutes * MICROS_PER_MINUTE
     has_start = F.col("session_start_time").isNotNull()
-    late = (F.when(~_is_submission(), F.lit(False))
-            .when(has_start, micros_between(F.col("session_start_time"), F.col("event_time")) > ttl)
-            .otherwise(F.col("is_late_submission_flag")))
     basis = (F.when(~_is_submission(), F.lit(None).cast("string"))
              .when(has_start, F.lit("payload_start"))
              .when(F.col("is_late_submission_flag").isNotNull(), F.lit("client_flag")))
     return events.select("event_id", "student_id", "event_type", "event_time",
-                         late.alias("late"), basis.alias("basis"))
+                         late_inline(ttl_minutes).alias("late"), basis.alias("basis"))
 
 
 def late_submissions_by_test_day(audit: DataFrame) -> DataFrame:

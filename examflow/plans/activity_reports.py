@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examflow.operators import activity, lateness
+from examflow.operators import activity, grading, integrity, lateness
 from examflow.plans.session_reports import events_fact, landed, session_summary_view
 from examflow.session import run_folder
 from examflow.sources.tables import QUESTION_BANK, TEST_CATALOG, read_table
@@ -87,3 +87,13 @@ def deadline_overrun_submissions(spark: SparkSession, data_dir: str) -> DataFram
 def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-biserial discrimination of each question from first answers."""
     return activity.question_discrimination(events_fact(spark, data_dir))
+
+
+def copied_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students who gave the same three or more wrong answers to a test within two minutes."""
+    return integrity.copied_answer_pairs(events_fact(spark, data_dir))
+
+
+def test_regrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final results by the answer key, without late submissions."""
+    return grading.test_regrade(events_fact(spark, data_dir), read_table(spark, data_dir, QUESTION_BANK))

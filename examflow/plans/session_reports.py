@@ -85,6 +85,11 @@ def register_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def session_resume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the pauses between a student's sessions on one test."""
+    return sessions.session_resume_gaps(session_facts(spark, data_dir))
+
+
 def sessions_by_hour(sessions: DataFrame, ts: str, calendar: bool = False) -> DataFrame:
     """Sessions by the UTC hour of ``ts``: by hour of the day (``hour_of_day``, 0 to 23), or
     with ``calendar`` by each hour of each day (``hour_start``)."""
@@ -93,6 +98,17 @@ def sessions_by_hour(sessions: DataFrame, ts: str, calendar: bool = False) -> Da
     return sessions.where(F.col(ts).isNotNull()).groupBy(hour).agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def sessions_by_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions started and completed in each UTC hour of each day."""
+    marks = session_summary_view(spark, data_dir).select(F.inline(F.array(
+        F.struct(F.col("session_start_time").alias("at"), F.lit(1).alias("started"), F.lit(0).alias("completed")),
+        F.struct(F.when(F.col("session_start_time").isNotNull(), F.col("session_end_time")).alias("at"),
+                 F.lit(0).alias("started"), F.lit(1).alias("completed")))))
+    hour = F.timestamp_micros(floor_div(F.unix_micros("at"), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return marks.where("at is not null").groupBy(hour.alias("hour_start")).agg(
+        F.sum("started").alias("started"), F.sum("completed").alias("completed"))
+
+
 def kpi_session_completions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sessions by UTC hour of their end marker."""
     return sessions_by_hour(completed_sessions_view(spark, data_dir), "session_end_time")

@@ -11,6 +11,12 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssXXX"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def iso_text(ts: Column) -> Column:
     """ISO 8601 text of an instant with its zone offset ('Z' in UTC), showing
     microseconds only when they are not zero."""

@@ -11,15 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from examflow.functions.time import utc_date
+from examflow.sources.sinks import path_exists
 
 BATCH = "batch_id"
+#: Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id`` (replacing an earlier attempt)."""
+    """Write one micro-batch's rows under ``batch_id`` (replacing an earlier attempt).
+
+    A partitioned write of no rows leaves no file, so the first batch then leaves an empty one:
+    readers find the columns even where nothing was ever reported.
+    """
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, BATCH).parquet(path))
+    first = "/".join([path, *(f"{c}={NULL_PARTITION}" for c in partition_by), f"{BATCH}=0"])
+    if batch_id == 0 and not path_exists(df.sparkSession, first):
+        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.parquet(first)
 
 
 def write_batch_by_day(df: DataFrame, path: str, batch_id: int, time_col: str = "event_time") -> None:
