@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examflow.operators import activity, grading, integrity, lateness
+from examflow.plans import active_students
 from examflow.plans.session_reports import events_fact, landed, session_summary_view
 from examflow.session import run_folder
 from examflow.sources.tables import QUESTION_BANK, TEST_CATALOG, read_table
@@ -97,3 +98,10 @@ def copied_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_regrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final results by the answer key, without late submissions."""
     return grading.test_regrade(events_fact(spark, data_dir), read_table(spark, data_dir, QUESTION_BANK))
+
+
+def rolling_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the active days of all students, then count them over 1, 7 and 28 days."""
+    path = f"{run_folder(spark, 'active-students')}/active_days"
+    active_students.add_active_days(spark, path, events_fact(spark, data_dir), read_table(spark, data_dir, TEST_CATALOG))
+    return active_students.rolling_active_students(active_students.read_active_days(spark, path))

@@ -10,6 +10,7 @@ import random
 from examflow.operators.cube import activity_cube
 from examflow.operators.grading import test_regrade as regrade
 from examflow.operators.integrity import copied_answer_pairs
+from examflow.plans import active_students
 from examflow.schemas import LANDED_EVENT, STUDENT_DIM
 
 START = dt.datetime(2026, 3, 2, 9)
@@ -90,3 +91,25 @@ def test_regrade_takes_the_last_answer_in_time(spark):
     got = {(r.student_id, r.questions, r.answered, r.correct, r.correct_with_late, round(r.score, 3))
            for r in regrade(events_df(spark, rows), bank).collect()}
     assert got == {("S1", 3, 2, 2, 1, 0.667), ("S2", 3, 1, 1, 1, 0.333), ("S3", 3, 0, 0, 1, 0.0)}
+
+
+def test_active_days_added_load_by_load(spark, scratch_dir):
+    rng = random.Random(8)
+    rows = [event(i, "page_view", rng.choice(["S1", "S2", "S3", None]), test=rng.choice(["T1", "T2", None]),
+                  at=START + dt.timedelta(days=rng.choice([0, 1, 3, 9, 40, 41]))) for i in range(60)]
+    catalog = spark.createDataFrame([("T1", "n", "TC1", "maths", 5, None), ("T2", "n", "TC1", None, 5, None)],
+                                    "test_id string, test_name string, teacher_id string, subject string, total_questions int, deadline_date date")
+    for load in (rows[:20], rows[40:], rows[20:40], rows[40:], []):
+        active_students.add_active_days(spark, f"{scratch_dir}/days", events_df(spark, load), catalog)
+    stored = active_students.read_active_days(spark, f"{scratch_dir}/days")
+    subject = {"T1": "maths"}
+    active = {(subject.get(r[2]), r[3], r[9].date()) for r in rows if r[3]}
+    assert {tuple(r) for r in stored.collect()} == active and stored.count() == len(active)
+    want = set()
+    for day in (START.date() + dt.timedelta(days=d) for d in range(42)):
+        for group in [(True, "maths"), (True, None), (False, None)]:
+            counts = [len({s for sub, s, d in active if (not group[0] or sub == group[1]) and 0 <= (day - d).days < n})
+                      for n in (1, 7, 28)]
+            if counts[2]:
+                want.add((*group, day, *counts))
+    assert {tuple(r) for r in active_students.rolling_active_students(stored).collect()} == want
