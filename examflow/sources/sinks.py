@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import TimestampType
 
@@ -80,8 +82,8 @@ def register_view(spark: SparkSession, name: str, path: str, where: str = "true"
 
 
 def load_warehouse_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Append rows to an external warehouse table over JDBC."""
-    df.write.mode("append").jdbc(url, table, properties=properties)
+    """Empty an external warehouse table and fill it with ``df`` over JDBC."""
+    df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties)
 
 
 def write_events_fact(events: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -101,13 +103,20 @@ def write_archive(events: DataFrame, path: str) -> None:
 
 def load_warehouse(df: DataFrame, table: str, path: str | None = None,
                    jdbc: dict[str, str] | None = None) -> None:
-    """Load rows into the warehouse: a catalog table (at ``path`` when given) or,
-    with ``jdbc`` options (url, dbtable and connection properties), an external
-    database table."""
+    """Load a whole fact into the warehouse, replacing what ``table`` held; a repeated load
+    leaves no duplicates.
+
+    With ``path`` the rows go to a new folder below it, and the catalog view ``table`` then
+    turns to that folder: readers see the old rows or the new ones, also when a load dies
+    halfway. With ``jdbc`` options (url, dbtable and connection properties) an external
+    table is emptied and filled.
+    """
     if jdbc:
         options = dict(jdbc)
         load_warehouse_jdbc(df, options.pop("url"), options.pop("dbtable", table), options)
-    elif path:
-        save_table(df, table, path)
-    else:
-        df.write.mode("append").saveAsTable(table)
+        return
+    if not path:
+        raise ValueError("name a path or jdbc options")
+    folder = f"{path}/load-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    register_view(df.sparkSession, table, folder)
