@@ -90,6 +90,11 @@ def session_resume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_resume_gaps(session_facts(spark, data_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest instant of each day, for capacity planning."""
+    return sessions.peak_concurrent_sessions(session_facts(spark, data_dir))
+
+
 def sessions_by_hour(sessions: DataFrame, ts: str, calendar: bool = False) -> DataFrame:
     """Sessions by the UTC hour of ``ts``: by hour of the day (``hour_of_day``, 0 to 23), or
     with ``calendar`` by each hour of each day (``hour_start``)."""

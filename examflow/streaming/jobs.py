@@ -140,13 +140,13 @@ def read_reject_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- warehouse event streams ------------------------------------------------------------
 
 def start_event_dedup(spark: SparkSession, events: DataFrame, out_dir: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None) -> list[StreamingQuery]:
     """De-duplicated warehouse events: the first copy of each (student_id, event_id)
     in load order, appended to an exactly-once file sink that later jobs stream from.
 
     The first copies are written per micro-batch. A micro-batch that is repeated after a
-    failure writes the same rows to new files, so a second query, which is returned, passes
-    each key on once. With an available-now trigger (the default) the first query has ended
+    failure writes the same rows to new files, so a second query passes each key on once.
+    Both are returned. With an available-now trigger (the default) the first query has ended
     when this returns.
     """
     out = out_dir.rstrip("/")
@@ -158,8 +158,8 @@ def start_event_dedup(spark: SparkSession, events: DataFrame, out_dir: str,
     if "availableNow" in (trigger or AVAILABLE_NOW):
         first.awaitTermination()
     once = read_event_stream(spark, f"{out}/first_copies/{BATCH}=*").dropDuplicates(list(DEDUP_KEY))
-    return _start(once.writeStream.format("parquet").option("path", f"{out}/events")
-                  .outputMode("append"), "event_dedup", f"{out}/_checkpoints/events", trigger)
+    return [first, _start(once.writeStream.format("parquet").option("path", f"{out}/events")
+                          .outputMode("append"), "event_dedup", f"{out}/_checkpoints/events", trigger)]
 
 
 def deduped_events_path(out_dir: str) -> str:
@@ -402,11 +402,11 @@ def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
     With an available-now trigger (the default) the de-duplication ends before the
     summaries start, so that they cover everything available.
     """
-    first = start_event_dedup(spark, events, out_dir, trigger)
+    dedup = start_event_dedup(spark, events, out_dir, trigger)
     if "availableNow" in (trigger or AVAILABLE_NOW):
-        first.awaitTermination()
+        dedup[-1].awaitTermination()
     deduped = read_event_stream(spark, deduped_events_path(out_dir))
-    return [first] + start_view_refresh(spark, deduped, out_dir, trigger)
+    return dedup + start_view_refresh(spark, deduped, out_dir, trigger)
 
 
 def read_refreshed_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:

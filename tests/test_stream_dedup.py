@@ -56,7 +56,8 @@ def test_warehouse_events_pass_once_even_if_a_micro_batch_is_written_again(spark
         made_up = spark.createDataFrame(rows, "event_id string, student_id string, s long").selectExpr(
             "event_id", "student_id", "timestamp_seconds(s) process_ts")
         empty.unionByName(made_up, allowMissingColumns=True).write.mode("append").parquet(feed)
-        jobs.start_event_dedup(spark, read_event_stream(spark, feed), out).awaitTermination()
+        for query in jobs.start_event_dedup(spark, read_event_stream(spark, feed), out):
+            query.awaitTermination()
         again = spark.read.schema(LANDED_EVENT).parquet(f"{out}/first_copies/batch_id=0")
         again.write.mode("append").parquet(f"{out}/first_copies/batch_id=0")
     got = spark.read.parquet(jobs.deduped_events_path(out)).selectExpr(
