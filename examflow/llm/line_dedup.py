@@ -1,20 +1,23 @@
 """Removal of lines that many documents share.
 
-Line hashes are range-partitioned and sorted by hash, document and position, so a very
-common line spreads over several partitions and each partition is read as a stream. The
-first occurrence, in order of falling doc_id, stays. What travels back to the documents is
-a bitmap of the dropped lines (64 lines a word, words without a dropped line left out),
-never text.
+Line hashes are range-partitioned once and sorted by hash, falling doc_id and position, so
+each partition is read as a stream in which the first document of a line comes first and stays.
+A line that a large share of all documents holds is cut into cells that the ranges can
+separate; one small row per cell then tells which document comes first over all of them. What
+travels back to the documents is a bitmap of the dropped lines (64 lines a word, words without
+a dropped line left out), never text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from examflow.llm.text import NO_ID, SPACE_CHARS, ascii_lower, documents, stored, text_of
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+#: Lines with more than this share of all occurrences are cut into cells; at most 1 / share are.
+HOT_SHARE = 0.001
 
 
 def _lines() -> Column:
@@ -27,7 +30,7 @@ def _with_keys(docs: DataFrame) -> DataFrame:
 
 def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS,
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(_doc, _text, dropped): for each document that loses lines, a map from the word number
+    """(_doc, _text, _dropped): for each document that loses lines, a map from the word number
     to the 64 bits of that word; a set bit is a dropped line."""
     stripped = F.btrim("line", F.lit(SPACE_CHARS))
     keys = (_with_keys(docs).select("_doc", "_text", F.posexplode(_lines()).alias("pos", "line"))
@@ -36,18 +39,27 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS,
             .select("_doc", "_text", "pos", ascii_lower(F.col("line")).alias("key"))
             .select("_doc", "_text", "pos", F.xxhash64("key").alias("h1"),
                     F.xxhash64(F.lit(1), "key").alias("h2")))
-    keys = stored(keys, "line-keys")  # read three times below: to find the ranges, to count, to mark
+    keys = stored(keys, "line-keys")  # read three times: for the hot lines, the ranges and the stream
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.repartitionByRange(parts, "h1", "h2", "_doc")
-              .sortWithinPartitions("h1", "h2", "_doc", "_text", "pos"))
-    common = (ranged.groupBy("h1", "h2", "_doc").agg(F.lit(1).alias("one"))
-              .groupBy("h1", "h2").agg(F.count("one").alias("n"), F.max("_doc").alias("first"))
-              .filter(F.col("n") >= min_documents).select("h1", "h2", "first"))
-    return (ranged.join(common, ["h1", "h2"]).filter("_doc < first")
+    hot = F.col("h1").isin(keys.stat.freqItems(["h1"], HOT_SHARE).first()[0] or [])
+    cell = F.when(hot, F.pmod(F.xxhash64("_doc"), F.lit(parts))).otherwise(F.lit(-1).cast("bigint"))
+    order = [F.desc("_doc"), "_text", "pos"]
+    ranged = (keys.withColumn("cell", cell).repartitionByRange(parts, "h1", "h2", "cell")
+              .sortWithinPartitions("h1", "h2", "cell", *order))
+    line = Window.partitionBy("h1", "h2", "cell")
+    streamed = (ranged.withColumn("nth", F.dense_rank().over(line.orderBy(F.desc("_doc"))))
+                .withColumn("n", F.max("nth").over(line)))
+    common = stored(streamed.filter((F.col("cell") >= 0) | (F.col("n") >= min_documents) & (F.col("nth") > 1)),
+                    "common-lines")
+    over_cells = (common.filter((F.col("cell") >= 0) & (F.col("nth") == 1))
+                  .groupBy("h1", "h2", "cell").agg(F.max("n").alias("n"), F.max("_doc").alias("first"))
+                  .groupBy("h1", "h2").agg(F.sum("n").alias("holders"), F.max("first").alias("first")))
+    return (common.join(F.broadcast(over_cells), ["h1", "h2"], "left")  # one row per hot line
+            .filter((F.col("cell") < 0) | (F.col("holders") >= min_documents) & (F.col("_doc") < F.col("first")))
             .groupBy("_doc", "_text", F.expr("pos div 64").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, pos % 64))").alias("bits"))
             .groupBy("_doc", "_text")
-            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped")))
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_dropped")))
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
@@ -64,8 +76,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     joined = _with_keys(docs).join(bitmaps, ["_doc", "_text"], "left")
     lines = _lines()
     bits = F.expr("transform(sequence(0L, (size(split(coalesce(text, ''), '\\n', -1)) - 1) div 64), "
-                  "w -> coalesce(dropped[w], 0L))")
-    with_bits = joined.withColumn("_bits", F.when(F.col("dropped").isNotNull(), bits))
+                  "w -> coalesce(_dropped[w], 0L))")
+    with_bits = joined.withColumn("_bits", F.when(F.col("_dropped").isNotNull(), bits))
     kept = F.expr("filter(split(coalesce(text, ''), '\\n', -1), (line, i) -> "
                   "(_bits[i div 64] & shiftleft(1L, i % 64)) = 0)")
     n_dropped = F.aggregate("_bits", F.lit(0).cast("bigint"), lambda n, w: n + F.bit_count(w))
