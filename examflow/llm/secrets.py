@@ -9,7 +9,7 @@ parts meet in an interval join on (document, scope), so no pairs of a whole docu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from examflow.llm.text import documents, stored, text_of
 
@@ -53,16 +53,24 @@ def credential_parts(docs: DataFrame) -> DataFrame:
 
 
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The weak parts that have a complementary part within ``scope`` characters."""
+    """The weak parts with a complementary part at most ``scope`` characters before or after them,
+    however long both are: the end of one meets the start of the other."""
     needs = F.create_map(*[x for kind, roles in COMPLETED_BY.items()
                            for x in (F.lit(kind), F.array(*map(F.lit, roles)))])
-    block = F.floor(F.col("start") / scope)
-    weak = (parts.filter(~F.col("kind").isin(*STRONG))
+
+    def sides(before: str, after: str) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(at).alias("at"))
+                                  for side, at in (("before", before), ("after", after))]))
+
+    block = F.floor(F.col("at") / scope)
+    weak = (parts.filter(~F.col("kind").isin(*STRONG)).select("*", sides("start", "end"))
             .withColumn("need", F.explode(needs[F.col("kind")]))
-            .withColumn("block", F.explode(F.array(block - 1, block, block + 1))).alias("w"))
-    other = parts.withColumn("block", block).alias("o")
-    near = F.expr("w.doc_id <=> o.doc_id and w._text = o._text and w.block = o.block and w.need = o.role "
-                  f"and abs(w.start - o.start) <= {int(scope)} and (w.end <= o.start or o.end <= w.start)")
+            .withColumn("block", F.explode(F.array(block, block + F.when(F.col("side") == "after", 1).otherwise(-1))))
+            .alias("w"))
+    other = parts.select("*", sides("end", "start")).withColumn("block", block).alias("o")
+    near = F.expr("w.doc_id <=> o.doc_id and w._text = o._text and w.side = o.side and w.block = o.block "
+                  "and w.need = o.role and if(w.side = 'after', o.at - w.at, w.at - o.at) "
+                  f"between 0 and {int(scope)}")
     return weak.join(other, near, "left_semi").select(*parts.columns).distinct()
 
 
