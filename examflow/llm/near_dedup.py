@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from examflow.llm.shingles import mixed, shingle_sets
-from examflow.llm.text import NO_ID, documents, stored
+from examflow.llm.text import documents, stored
 
 #: Overlap over union, in percent, from which two documents are linked.
 SIMILARITY = 75
@@ -36,6 +36,8 @@ BLOCK_TOKENS = 2_000_000
 CHUNK_CHARS = 2_000_000
 #: Most ids that are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
+#: Rows without a doc_id get ids from here on, by their text: above all others, so never a group's label.
+NO_IDS = 2 ** 63 - 2 ** 40
 
 
 def least_overlap(size: int) -> int:
@@ -173,12 +175,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two documents are linked when their shingle sets overlap in 75% of their union;
     ``component_id`` is the smallest doc_id that links lead to, the document's own included.
     A null text counts as empty; documents without words are linked with nothing. Rows that
-    share a doc_id are one document, so their links join; rows with a null doc_id count as
-    one document whose ``component_id`` is null where nothing else is in the group. Other
-    columns of ``docs`` are not read.
+    share a doc_id are one document, so their links join. Each text without a doc_id is a document
+    of its own, whose ``component_id`` is null where no row of the group has a doc_id; ids from
+    2^63 - 2^40 on are kept for them. Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    stand_in = F.lit(NO_IDS) + F.pmod(F.xxhash64("text"), F.lit(2 ** 40))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"), "text")
     sketches = stored(rows.mapInArrow(_sketches, "id long, n long, s1 long, s2 long, prefix array<long>"), "near-sketches")
     classes = stored(sketches.filter("n > 0").groupBy("s1", "s2", "n").agg(
         F.min("id").alias("id"), F.first("prefix").alias("prefix")), "near-classes")
@@ -219,9 +222,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     reps = classes.select("s1", "s2", "n", F.col("id").alias("item")).join(labels, "item", "left").select(
         "s1", "s2", "n", F.coalesce("label", "item").alias("component"))
+    component = F.coalesce("component", "id")
     return (sketches.select("id", "n", "s1", "s2").join(reps, ["s1", "s2", "n"], "left")
-            .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id")))
+            .select(F.when(F.col("id") < NO_IDS, F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"),
+                    F.when(component < NO_IDS, component).alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
