@@ -129,7 +129,8 @@ def restore(text: str, decoded: dict[str, str], model: np.ndarray) -> str:
 
 
 def gram_buckets(text: str) -> np.ndarray:
-    """Buckets of all five-character sequences inside a word, its boundaries included."""
+    """Buckets of all five-character sequences inside a word, its boundaries included; a word of
+    three letters is one such sequence."""
     codes = text_codes(text).astype(np.uint64)
     if len(codes) < GRAM:
         return np.zeros(0, np.int64)
@@ -138,7 +139,7 @@ def gram_buckets(text: str) -> np.ndarray:
     for k in range(GRAM):
         value = value * np.uint64(CLASSES) + codes[k:k + size]
     letters = codes > 0
-    inside = letters[1:size + 1] & letters[2:size + 2] & letters[3:size + 3] & (letters[:size] | letters[4:size + 4])
+    inside = letters[1:size + 1] & letters[2:size + 2] & letters[3:size + 3]
     return ((value[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
 
