@@ -74,6 +74,16 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_copies_without_an_id_neither_name_nor_join_groups(spark):
+    other = " ".join(f"else{i}" for i in range(40))
+    rows = [(5, PROSE), (None, PROSE), (9, PROSE), (None, other), (7, other), (None, "alone here"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(df).filter("n_shingles > 1").collect()}
+    assert got == {(5, 5), (None, 5), (9, 5), (None, 7), (7, 7)}
+    kept = sorted((r.doc_id or 0) for r in near_dedup.drop_near_duplicates(df).collect())
+    assert kept == [0, 0, 0, 0, 5, 7]
+
+
 def test_large_cluster_is_split_into_blocks_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_TOKENS", 2_000)
     base = [f"t{i}" for i in range(150)]
@@ -82,7 +92,10 @@ def test_large_cluster_is_split_into_blocks_without_losing_links(spark, monkeypa
     assert {r.component_id for r in near_dedup.near_duplicates(df).collect()} == {0}
 
 
-def test_common_lines(docs, empty):
+@pytest.mark.parametrize("hot_share", [0.001, 1.0])
+def test_common_lines(docs, empty, monkeypatch, hot_share):
+    monkeypatch.setattr(line_dedup, "HOT_SHARE", hot_share)  # every line in cells, or hardly any
+
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)
@@ -94,7 +107,7 @@ def test_common_lines(docs, empty):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == i]
         want[i] = (len(lines), len(lines) - len(kept), "\n".join(kept))
-    got = line_dedup.drop_common_lines(docs)
+    got = line_dedup.drop_common_lines(docs.withColumnRenamed("label", "dropped"))
     assert by_id(got, "n_lines", "n_dropped", "text") == want
     assert sum(w[1] for w in want.values()) == 5
     assert line_dedup.drop_common_lines(empty).count() == 0
@@ -138,6 +151,17 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [60, 363, 5_000])
+@pytest.mark.parametrize("gap,linked", [(1, True), (300, True), (301, False)])
+def test_a_long_key_is_linked_by_the_gap_beside_it(spark, length, gap, linked):
+    # The key and the address are made up for this test.
+    key, address = ("Zk3/" * length)[:length], "me@example.com"
+    texts = [key + " " * gap + address, address + " " * gap + key]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans or []] for r in secrets.find_secrets(df).collect()}
+    assert found == ({0: ["key", "account"], 1: ["account", "key"]} if linked else {0: [], 1: []})
+
+
 def test_shards_fit_and_cover_every_hash(docs, empty):
     rows = sharding.document_shards(docs, 3_000).collect()
     assert len(rows) == len(ROWS)
@@ -186,9 +210,17 @@ def test_trusted_words_score_higher(spark):
     assert min(s for i, (s,) in scores.items() if i % 2) > 0 > max(s for i, (s,) in scores.items() if not i % 2)
 
 
+def test_unrelated_documents_leave_the_buckets_alone(spark):
+    few = spark.createDataFrame([(1, "good clean words"), (2, "other words")], "doc_id long, text string")
+    many = few.union(spark.range(10, 50_000).selectExpr("id", "concat('filler ', id)"))
+    trusted = spark.createDataFrame([(1,)], "doc_id long")
+    assert len(quality.bucket_weights(few, trusted)) == len(quality.bucket_weights(many, trusted)) == quality.BUCKETS
+
+
 def test_bad_documents_are_dropped_and_good_ones_kept(spark, sf001):
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("held", quality.held_out(quality.F.col("doc_id")))
+    labels = labels.filter(quality.kept_aside(quality.F.col("doc_id")))  # the threshold is not set on these
     label = {r.doc_id: r.quality for r in labels.collect() if r.held or r.quality == 0}
     found = Counter((label[r.doc_id], r.kept) for r in quality.document_quality(spark, folder).select(
         "doc_id", "base_failed", "kept").collect() if r.doc_id in label and not r.base_failed)
@@ -210,6 +242,15 @@ def test_toxicity_sees_through_obfuscation(spark, empty):
     assert toxicity.toxicity_scores(empty, labels).count() == 0
 
 
+def test_toxicity_knows_words_of_three_letters(spark):
+    # Invented texts; "zub" stands for an insult.
+    rows = [(i, f"{PROSE[i:i + 200]} you {'zub' if i % 3 == 0 else 'are'} said {i}") for i in range(240)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    scores = by_id(toxicity.toxicity_scores(df, labels), "toxicity")
+    assert all((scores[i][0] >= 0.5) == (i % 3 == 0) for i in range(240))
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
