@@ -186,6 +186,32 @@ def test_page_text_keeps_the_article_only(spark):
                    **{10 + i: f"Story {i}" for i in range(6)}}
 
 
+@pytest.mark.parametrize("page,text", [  # invented pages
+    ("<article><p>One<svg/> two</p><p>Three</p></article>", "One two\nThree"),
+    ("<article><p>One<svg viewBox='0'> two</p></article>", "One two"),
+    ("<article><p>One<svg><text>x</text></svg> two</p></article>", "One two"),
+    ("<article><p class=\"a\"\">Hello</p><p title='a > b'>there</p></article>", "Hello\nthere"),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "So x=2 holds."),
+    ("<article><h2 id='related-work'>Work</h2><section id=search-methods><p>Text</p></section></article>", "Work\nText"),
+    ("<article class='post has-sidebar'><p>Story</p><div class=notice>Mind</div></article>", "Story"),
+    ("<article class=related><p>Other</p></article><div class=post><p>The story itself</p></div>", "The story itself"),
+    ("<div class=post><p>" + "The story itself. " * 9 + "</p></div><article class=card>Other</article>",
+     ("The story itself. " * 9).strip() + "\nOther"),
+    ("<a " + "b=\"\" " * 5_000, "<a " + ("b=\"\" " * 5_000).strip()),
+])
+def test_page_text_loses_no_part_of_the_story(spark, page, text):
+    df = spark.createDataFrame([(1, "http://h.example/1", page)], "page_id long, url string, html string")
+    assert site_style.main_text(df).first().text == text
+
+
+def test_varied_text_outweighs_a_doubtful_name(spark):
+    page = "<article><p>Story {0}</p><p class=notice>Found in case {0}</p><p class=related>See also</p></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(8)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in site_style.main_text(df).collect()} == {f"Story {i}\nFound in case {i}" for i in range(8)}
+    assert site_style.main_text(df.limit(0)).count() == 0
+
+
 def test_plain_quality_counts(docs, empty):
     got = by_id(quality.quality_verdicts(docs, [0.0] * 64), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                 "n_repeat_words", "kept")
