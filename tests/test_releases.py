@@ -52,6 +52,20 @@ def test_releases_are_whole_and_repeatable(spark, scratch_dir):
                    {("events_fact", 4, 1, 0), ("session_summary", 3, 0, 1), ("question_summary", 2, 1, 0), ("test_summary", 1, 0, 1)}]
 
 
+def test_release_stores_only_new_events_unless_one_is_replaced(spark, scratch_dir):
+    earlier = event(3, 0, "S2", attempt=7)  # loaded last, but it came first: it replaces the stored copy
+    loads = [LOADS[0], LOADS[1], [earlier]]
+    for week, load in zip(WEEKS, loads):
+        releases.publish_load(spark, scratch_dir, week, spark.createDataFrame(load, LANDED_EVENT))
+    lines = {r.release: r for r in releases.releases(spark, scratch_dir).collect()}
+    assert [spark.read.parquet(f"{lines[w].folder}/events_fact").count() for w in WEEKS] == [2, 1, 1]
+    received = dedup_landed_events(spark.createDataFrame(sum(loads, []), LANDED_EVENT))
+    assert rows_of(releases.read_release(spark, scratch_dir)["events_fact"].collect()) == rows_of(received.collect())
+    facts = [[tuple(r)[2:] for r in releases.release_changes(spark, scratch_dir, w).collect() if r.table_name == "events_fact"]
+             for w in WEEKS]
+    assert facts == [[(2, 2, 0)], [(3, 1, 0)], [(3, 0, 1)]]
+
+
 def test_warehouse_load_replaces_and_survives_a_failure(spark, scratch_dir):
     frame = spark.createDataFrame(LOADS[1], LANDED_EVENT)
     for _ in range(2):
