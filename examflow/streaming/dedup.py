@@ -33,9 +33,13 @@ def first_copies(stream: DataFrame, key: list[str], order: list[str]) -> DataFra
     through :func:`new_keys`."""
     place = F.struct(*[part for i, c in enumerate(order)
                        for part in (F.col(c).isNull().alias(f"missing_{i}"), F.col(c).alias(f"value_{i}"))])
+    if set(stream.columns) <= set(order):  # the place is the whole row: state holds it once
+        first = F.min(place)
+        copy = F.struct(*[first[f"value_{order.index(c)}"].alias(c) for c in stream.columns])
+    else:
+        copy = F.min_by(F.struct(*stream.columns), place)
     return (stream.withColumn(READ_AT, F.current_timestamp()).groupBy(*key)
-            .agg(F.min_by(F.struct(*stream.columns), place).alias("copy"),
-                 F.min(READ_AT).alias("first_read"), F.max(READ_AT).alias("last_read")))
+            .agg(copy.alias("copy"), F.min(READ_AT).alias("first_read"), F.max(READ_AT).alias("last_read")))
 
 
 def new_keys(batch: DataFrame) -> DataFrame:

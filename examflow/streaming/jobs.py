@@ -19,6 +19,7 @@ from examflow.operators.dedup import DEDUP_KEY
 from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_columns
 from examflow.operators.lateness import DEFAULT_TTL_MINUTES, SUBMISSION_TYPES, late_flag_inline, late_inline
 from examflow.schemas import LANDED_COLUMNS
+from examflow.session import state_on_disk
 from examflow.sources.sinks import register_view
 from examflow.streaming.dedup import first_copies, first_within_horizon, new_keys
 from examflow.streaming.sources import read_event_stream
@@ -32,8 +33,9 @@ INGEST_COLUMNS = ("event_id", "event_type", "test_id", "student_id", "question_i
 
 
 def _start(df_writer, name: str, checkpoint: str, trigger: dict | None):
-    return (df_writer.queryName(name).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    with state_on_disk(SparkSession.active()):
+        return (df_writer.queryName(name).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def _truncate(ts, width_micros: int):

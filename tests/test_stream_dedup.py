@@ -63,3 +63,14 @@ def test_warehouse_events_pass_once_even_if_a_micro_batch_is_written_again(spark
     got = spark.read.parquet(jobs.deduped_events_path(out)).selectExpr(
         "event_id", "student_id", "unix_seconds(process_ts) s").collect()
     assert sorted(map(tuple, got), key=str) == [("a", "S1", 3), ("b", "S1", 9), ("b", None, 4)]
+
+
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.createDataFrame([], LANDED_EVENT).write.parquet(f"{scratch_dir}/feed")
+    for query in jobs.start_event_dedup(spark, read_event_stream(spark, f"{scratch_dir}/feed"), f"{scratch_dir}/out"):
+        query.awaitTermination()
+    offsets = spark.read.text(f"{scratch_dir}/out/_checkpoints/first_copies/offsets").collect()
+    assert any("RocksDBStateStoreProvider" in r.value for r in offsets)
+    assert spark.conf.get(provider) == before
