@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div
+from examflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, utc_date
 from examflow.functions.values import present
 from examflow.operators import views
 from examflow.operators.dedup import DEDUP_KEY
@@ -20,13 +20,14 @@ from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_colum
 from examflow.operators.lateness import DEFAULT_TTL_MINUTES, SUBMISSION_TYPES, late_flag_inline, late_inline
 from examflow.schemas import LANDED_COLUMNS
 from examflow.session import state_on_disk
-from examflow.sources.sinks import register_view
+from examflow.sources.sinks import path_exists, register_view
 from examflow.streaming.dedup import first_copies, first_within_horizon, new_keys
 from examflow.streaming.sources import read_event_stream
 from examflow.streaming.sinks import (BATCH, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
 
 AVAILABLE_NOW = {"availableNow": True}
+PUBLISH_DAY = "publish_day"
 INGEST_COLUMNS = ("event_id", "event_type", "test_id", "student_id", "question_id", "session_id",
                   "answer", "is_correct_answer", "attempt_no", "event_time", "extras", "line_id",
                   "process_ts")
@@ -101,21 +102,39 @@ def read_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_dedup_horizon(spark: SparkSession, lines: DataFrame, out_dir: str,
                         horizon_hours: int = 24, trigger: dict | None = None) -> StreamingQuery:
     """Drop a repeat of (student_id, event_id) published at most ``horizon_hours``
-    after the kept copy, however late the lines arrive."""
+    after the kept copy, however late the lines arrive.
+
+    The kept lines are stored by the day they were published, and are all that is remembered:
+    a micro-batch reads those that its earliest line can still repeat."""
     out = out_dir.rstrip("/")
     classified = classify_lines(lines)
     accepted = (classified.where(F.col("reason") == ACCEPTED)
                 .select("line_id", "publish_ts", *normalized_columns())
                 .select("line_id", "event_id", "student_id", "event_type", "session_id",
                         "event_time", "publish_ts"))
-    kept = first_within_horizon(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"],
-                                arrival_col="publish_ts", horizon_seconds=horizon_hours * 3600)
-    return _start(kept.writeStream.format("parquet").option("path", f"{out}/kept")
-                  .outputMode("append"), "dedup_horizon", f"{out}/_checkpoints/kept", trigger)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            earliest = batch.agg(F.min("publish_ts") - F.make_dt_interval(hours=F.lit(horizon_hours))).first()[0]
+            held = batch.limit(0)
+            if batch_id and path_exists(spark, f"{out}/kept"):
+                held = read_batches(spark, f"{out}/kept").where(F.col(BATCH) < batch_id)
+                if earliest is not None:
+                    held = held.where((F.col(PUBLISH_DAY) >= utc_date(F.lit(earliest))) | F.col(PUBLISH_DAY).isNull())
+            kept = first_within_horizon(batch, held, list(DEDUP_KEY), ["publish_ts", "line_id"],
+                                        arrival_col="publish_ts", horizon_seconds=horizon_hours * 3600)
+            by_day = kept.withColumn(PUBLISH_DAY, utc_date(F.col("publish_ts"))).hint("rebalance", PUBLISH_DAY)
+            write_batch(by_day, f"{out}/kept", batch_id, partition_by=(PUBLISH_DAY,))
+        finally:
+            batch.unpersist()
+
+    return _start(accepted.writeStream.foreachBatch(keep).outputMode("append"), "dedup_horizon",
+                  f"{out}/_checkpoints/kept", trigger)
 
 
 def read_dedup_horizon(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/kept")
+    return read_batches(spark, f"{out_dir.rstrip('/')}/kept").drop(PUBLISH_DAY, BATCH)
 
 
 # ---- monitor of rejected lines ----------------------------------------------------------

@@ -6,6 +6,7 @@ import json
 
 from examflow.schemas import EVENT_LINE, LANDED_EVENT
 from examflow.streaming import jobs
+from examflow.streaming.dedup import first_within_horizon
 from examflow.streaming.sources import read_event_stream, read_line_stream
 
 FIELDS = "line_id long, source_file string, line_no int, publish_ts string, value string"
@@ -65,6 +66,15 @@ def test_warehouse_events_pass_once_even_if_a_micro_batch_is_written_again(spark
     assert sorted(map(tuple, got), key=str) == [("a", "S1", 3), ("b", "S1", 9), ("b", None, 4)]
 
 
+def test_repeats_are_judged_by_the_last_kept_copy(spark):
+    schema = "line_id long, k string, s long"
+    held = [(1, "a", 0), (2, None, 50)]
+    batch = [(3, "a", 10), (4, "a", 11), (5, "a", 20), (6, "a", 22), (7, "a", 40), (8, None, 55), (9, None, 61), (10, "b", 5), (11, "b", 5)]
+    held, batch = (spark.createDataFrame(rows, schema).selectExpr("line_id", "k", "timestamp_seconds(s) at") for rows in (held, batch))
+    kept = first_within_horizon(batch, held, ["k"], ["at", "line_id"], "at", 10)
+    assert sorted(r.line_id for r in kept.collect()) == [4, 6, 7, 9, 10]
+
+
 def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch_dir):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
