@@ -30,6 +30,8 @@ WINDOW = 2048
 END_ID = 1
 #: A shard ends with the document that takes it past so many characters.
 SHARD_CHARS = 12_000_000
+#: Characters whose words are looked up at once where texts don't depend on each other.
+PART_CHARS = 2_000_000
 #: The vocabulary's pre-tokenization pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space before a space or line feed: where such texts may be cut depends on more context.
@@ -254,7 +256,7 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.
 def word_frequencies(docs: DataFrame, n_texts: int, mean_size: float) -> Frequencies:
     """The number of texts that hold each word, over all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _shards(batches, SHARD_CHARS):
+        for _, texts in _shards(batches, PART_CHARS):
             words, _, word, _ = held_words(texts)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(word, minlength=len(words)))], ["word", "n"])
 
@@ -303,7 +305,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, sh
     keys = [f"key{i}" for i in range(ROUTE_WORDS)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, texts in _shards(batches, shard_chars):
+        for table, texts in _shards(batches, PART_CHARS):
             found = route_keys(texts, shared.value, n_texts / n_ranges / 2)
             for i, key in enumerate(keys):
                 table = table.append_column(key, pa.array(found[:, i]))
