@@ -12,14 +12,12 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from examflow.llm.text import SPACE_CHARS, documents, text_of, words
+from examflow.llm.text import SPACE_CHARS, documents, stored, text_of, words
 from examflow.llm.toxicity import held_out
 
 BUCKETS = 1 << 18
-#: Most trusted documents that the target distribution is fitted on.
-MAX_TRUSTED = 20_000
-#: Most documents of each label that the threshold is set on.
-MAX_JUDGED = 5_000
+#: The threshold is a multiple of one in so many.
+SCORE_STEPS = 1_000
 #: Used when no good or no bad document is left to set it on.
 THRESHOLD = -0.1
 
@@ -47,15 +45,14 @@ def bucket_of(ngram: Column, buckets: int) -> Column:
     return ngram.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
 
-def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """doc_id of at most ``limit`` documents labelled good and not held out, in a fixed pseudo-random order."""
-    return (labels.filter("quality = 1 and doc_id is not null").filter(~held_out(F.col("doc_id"))).select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """doc_id of every document labelled good and not held out."""
+    return labels.filter("quality = 1 and doc_id is not null").filter(~held_out(F.col("doc_id"))).select("doc_id").distinct()
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """log(p_trusted / p_corpus) per bucket, with one added to each count; zeros without trusted text."""
-    flagged = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    flagged = docs.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
     counts = (with_ngrams(flagged).select("trusted", F.explode(F.concat("_ones", "_twos")).alias("ngram"))
               .select("trusted", bucket_of(F.col("ngram"), buckets).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("trusted")))
@@ -121,24 +118,24 @@ def quality_verdicts(docs: DataFrame, weights: list[float], threshold: float = T
 
 def fitted_threshold(docs: DataFrame, labels: DataFrame, weights: list[float]) -> float:
     """The score that best separates bad from held-out good documents that pass the plain rules:
-    the share of bad ones kept and the share of good ones dropped are smallest together."""
+    the share of bad ones kept and the share of good ones dropped are smallest together. All
+    labelled documents that are not kept aside count, added up by score."""
     judged = labels.filter("doc_id is not null").filter(~kept_aside(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good = judged.filter("quality = 1").filter(held_out(F.col("doc_id")))
-    bad = judged.filter("quality = 0")
-    chosen = good.orderBy(F.xxhash64("doc_id")).limit(MAX_JUDGED).union(bad.orderBy(F.xxhash64("doc_id")).limit(MAX_JUDGED))
-    rows = (quality_verdicts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), weights)
-            .select("base_failed", "score", "quality").collect())
-    scores = sorted((row["score"], row["quality"]) for row in rows if not row["base_failed"])
-    n_good = sum(label for _, label in scores)
-    n_bad = len(scores) - n_good
+    chosen = judged.filter((F.col("quality") == 0) | ((F.col("quality") == 1) & held_out(F.col("doc_id"))))
+    scores = stored(quality_verdicts(docs.select("doc_id", "text").join(chosen, "doc_id"), weights)
+                    .select("base_failed", "score", "quality"), "label-scores")
+    steps = (scores.filter(~F.col("base_failed")).groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+             .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+             .orderBy("step").collect())  # scores are mean log-ratios, so there are few steps
+    n_good, n_bad = sum(row["good"] for row in steps), sum(row["bad"] for row in steps)
     if not n_good or not n_bad or not any(weights):
         return THRESHOLD
-    best, threshold, errors = 1.0, scores[0][0], 1.0
-    for (score, label), (following, _) in zip(scores, scores[1:]):
-        errors += 1 / n_good if label else -1 / n_bad
-        if errors < best and score < following:
-            best, threshold = errors, (score + following) / 2
-    return threshold
+    best, threshold, errors = 1.0, steps[0]["step"], 1.0
+    for row, following in zip(steps, steps[1:]):
+        errors += row["good"] / n_good - row["bad"] / n_bad
+        if errors < best:
+            best, threshold = errors, (row["step"] + 1 + following["step"]) / 2
+    return threshold / SCORE_STEPS
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -310,3 +310,9 @@ def test_related_documents_share_a_window_wherever_they_are_stored(spark):
     for p in packing.pack_documents(df, os.environ["TOKENIZER_DIR"], shard_chars=size // 4).collect():
         windows[p.doc_id].add(p.sequence_id)
     assert sum(bool(windows[i] & windows[i + 40]) for i in range(40)) >= 32
+
+
+def test_quality_learns_from_every_trusted_label(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
+    learned = labels.filter(~quality.held_out(labels["doc_id"])).count()
+    assert quality.trusted_ids(labels).count() == learned > 20_000
