@@ -78,16 +78,25 @@ def completed_sessions(summary: DataFrame) -> DataFrame:
                                                           F.col("session_end_time"))))
 
 
+def question_measures(events: DataFrame) -> DataFrame:
+    """Counts and activity span per (test_id, question_id) with a non-null question id."""
+    return (events.where(F.col("question_id").isNotNull())
+            .groupBy("test_id", "question_id")
+            .agg(*engagement_measures(),
+                 F.min("event_time").alias("first_seen_ts"),
+                 F.max("event_time").alias("last_seen_ts")))
+
+
+def question_rates(measures: DataFrame) -> DataFrame:
+    """The question view from its counts."""
+    return measures.select("test_id", "question_id", "total_page_views", "total_attempts",
+                           "total_resubmits", "correct_answers", "wrong_answers",
+                           _wrong_rate().alias("wrong_answer_rate"), "first_seen_ts", "last_seen_ts")
+
+
 def question_summary(events: DataFrame) -> DataFrame:
     """One row per (test_id, question_id) with a non-null question id."""
-    out = (events.where(F.col("question_id").isNotNull())
-           .groupBy("test_id", "question_id")
-           .agg(*engagement_measures(),
-                F.min("event_time").alias("first_seen_ts"),
-                F.max("event_time").alias("last_seen_ts")))
-    return out.select("test_id", "question_id", "total_page_views", "total_attempts",
-                      "total_resubmits", "correct_answers", "wrong_answers",
-                      _wrong_rate().alias("wrong_answer_rate"), "first_seen_ts", "last_seen_ts")
+    return question_rates(question_measures(events))
 
 
 def test_summary(events: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Keyed first-copy de-duplication on Spark's state store.
+"""Keyed de-duplication of micro-batches by what was passed on before them.
 
-``first_copies`` is a streaming aggregation: per key it keeps the first copy in delivery
-order, and the times of the first and the latest micro-batch that brought a copy. Where
-the two are equal the key is new, and ``new_keys`` hands its copy on; copies that arrive
-later never pass. It runs in update mode, without a watermark, so no row is too late.
+``new_copies`` keeps, per key, the first copy of a micro-batch unless an earlier one passed the
+key on. It reads the keys that were passed on, never their events, and needs no streaming state.
 
 ``first_within_horizon`` keeps a repeat again when it arrives later than the horizon after
 the kept copy. It judges one micro-batch by the copies kept before it, of which only those
@@ -16,11 +14,24 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from examflow.operators.dedup import keep_first
+
 READ_AT = "_read_at"
 #: Stands for a missing time: later than every timestamp, with room to add and subtract.
 NO_TIME = 2 ** 62
 
 
+def new_copies(batch: DataFrame, passed: DataFrame, key: tuple[str, ...], order: list[Column]) -> DataFrame:
+    """Per key, null equal to null, the first row of ``batch`` under ``order``, without the keys of ``passed``.
+
+    Keys and rows meet in one shuffle. The plan runs in the session of ``passed``, where adaptive
+    execution sizes its tasks; a micro-batch's own session has it switched off.
+    """
+    held = passed.select(*key).withColumn("_new", F.lit(False))
+    both = held.unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    return keep_first(both, key, [F.col("_new"), *order]).where("_new").select(*batch.columns)
+
+
 def first_copies(stream: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Per key, the first copy under ``order`` (columns ascending, nulls last) as ``copy``, with
     ``first_read`` and ``last_read``. Write it in update mode and pass each micro-batch

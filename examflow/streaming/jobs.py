@@ -8,22 +8,23 @@ folder with one checkpoint per query, so a stopped job resumes where it left off
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, utc_date
 from examflow.functions.values import present
 from examflow.operators import views
-from examflow.operators.dedup import DEDUP_KEY
+from examflow.operators.dedup import DEDUP_KEY, delivery_order, landed_order
 from examflow.operators.ingest import ACCEPTED, classify_lines, normalized_columns
 from examflow.operators.lateness import DEFAULT_TTL_MINUTES, SUBMISSION_TYPES, late_flag_inline, late_inline
 from examflow.schemas import LANDED_COLUMNS
 from examflow.session import state_on_disk
 from examflow.sources.sinks import path_exists, register_view
-from examflow.streaming.dedup import first_copies, first_within_horizon, new_keys
+from examflow.streaming.dedup import first_copies, first_within_horizon, new_copies, new_keys
 from examflow.streaming.sources import read_event_stream
-from examflow.streaming.sinks import (BATCH, latest_per_key, read_batches,
+from examflow.streaming.sinks import (BATCH, earlier_batches, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -163,28 +164,27 @@ def read_reject_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_event_dedup(spark: SparkSession, events: DataFrame, out_dir: str,
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """De-duplicated warehouse events: the first copy of each (student_id, event_id)
-    in load order, appended to an exactly-once file sink that later jobs stream from.
+    in load order, stored per micro-batch for later jobs to stream from.
 
-    The first copies are written per micro-batch. A micro-batch that is repeated after a
-    failure writes the same rows to new files, so a second query passes each key on once.
-    Both are returned. With an available-now trigger (the default) the first query has ended
-    when this returns.
+    The keys that were passed on are stored beside the events, and are all that a micro-batch
+    reads of the past. A micro-batch's events appear all at once and are never written again,
+    so one that is repeated after a failure passes nothing on twice.
     """
     out = out_dir.rstrip("/")
-    order = ["process_ts"] + [c for c in LANDED_COLUMNS if c != "process_ts"]
-    copies = first_copies(events.select(*LANDED_COLUMNS), list(DEDUP_KEY), order)
-    first = _start(copies.writeStream.outputMode("update")
-                   .foreachBatch(lambda df, bid: write_batch(new_keys(df), f"{out}/first_copies", bid)),
-                   "event_first_copies", f"{out}/_checkpoints/first_copies", trigger)
-    if "availableNow" in (trigger or AVAILABLE_NOW):
-        first.awaitTermination()
-    once = read_event_stream(spark, f"{out}/first_copies/{BATCH}=*").dropDuplicates(list(DEDUP_KEY))
-    return [first, _start(once.writeStream.format("parquet").option("path", f"{out}/events")
-                          .outputMode("append"), "event_dedup", f"{out}/_checkpoints/events", trigger)]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        if not path_exists(spark, f"{out}/events/{BATCH}={batch_id}"):
+            passed = earlier_batches(spark, f"{out}/first_copies", batch_id, batch.schema)
+            write_batch(new_copies(batch, passed, DEDUP_KEY, landed_order()), f"{out}/events", batch_id)
+        stored = read_batches(spark, f"{out}/events").where(F.col(BATCH) == batch_id)
+        write_batch(stored.select(*DEDUP_KEY), f"{out}/first_copies", batch_id)
+
+    return [_start(events.select(*LANDED_COLUMNS).writeStream.foreachBatch(keep).outputMode("append"),
+                   "event_dedup", f"{out}/_checkpoints/first_copies", trigger)]
 
 
 def deduped_events_path(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/events"
+    return f"{out_dir.rstrip('/')}/events/{BATCH}=*"
 
 
 def start_late_flags(spark: SparkSession, deduped: DataFrame, out_dir: str,

@@ -9,6 +9,7 @@ adding to it. Readers fold the batch partitions: the latest version of each key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from examflow.functions.time import utc_date
 from examflow.sources.sinks import path_exists
@@ -42,6 +43,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """What the micro-batches before ``batch_id`` wrote; no rows of ``schema`` before the first."""
+    if batch_id and path_exists(spark, path):
+        return read_batches(spark, path).where(F.col(BATCH) < batch_id)
+    return spark.createDataFrame([], schema)
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest batch id per key (null key parts equal)."""
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
