@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from examflow.operators.dedup import keep_first
 
-READ_AT = "_read_at"
 #: Stands for a missing time: later than every timestamp, with room to add and subtract.
 NO_TIME = 2 ** 62
 
@@ -32,26 +31,6 @@ def new_copies(batch: DataFrame, passed: DataFrame, key: tuple[str, ...], order:
     return keep_first(both, key, [F.col("_new"), *order]).where("_new").select(*batch.columns)
 
 
-def first_copies(stream: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Per key, the first copy under ``order`` (columns ascending, nulls last) as ``copy``, with
-    ``first_read`` and ``last_read``. Write it in update mode and pass each micro-batch
-    through :func:`new_keys`."""
-    place = F.struct(*[part for i, c in enumerate(order)
-                       for part in (F.col(c).isNull().alias(f"missing_{i}"), F.col(c).alias(f"value_{i}"))])
-    if set(stream.columns) <= set(order):  # the place is the whole row: state holds it once
-        first = F.min(place)
-        copy = F.struct(*[first[f"value_{order.index(c)}"].alias(c) for c in stream.columns])
-    else:
-        copy = F.min_by(F.struct(*stream.columns), place)
-    return (stream.withColumn(READ_AT, F.current_timestamp()).groupBy(*key)
-            .agg(copy.alias("copy"), F.min(READ_AT).alias("first_read"), F.max(READ_AT).alias("last_read")))
-
-
-def new_keys(batch: DataFrame) -> DataFrame:
-    """The kept copies of the keys that this micro-batch of :func:`first_copies` saw first."""
-    return batch.where("first_read = last_read").select("copy.*")
-
-
 def arrival_micros(arrival_col: str) -> Column:
     return F.coalesce(F.unix_micros(arrival_col), F.lit(NO_TIME))
 

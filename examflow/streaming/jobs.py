@@ -22,7 +22,7 @@ from examflow.operators.lateness import DEFAULT_TTL_MINUTES, SUBMISSION_TYPES, l
 from examflow.schemas import LANDED_COLUMNS
 from examflow.session import state_on_disk
 from examflow.sources.sinks import path_exists, register_view
-from examflow.streaming.dedup import first_copies, first_within_horizon, new_copies, new_keys
+from examflow.streaming.dedup import first_within_horizon, new_copies
 from examflow.streaming.sources import read_event_stream
 from examflow.streaming.sinks import (BATCH, earlier_batches, latest_per_key, read_batches,
                                       write_batch, write_batch_by_day)
@@ -53,8 +53,8 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: d
     warehouse; rejected lines go to the dead-letter folder.
 
     Two queries share the source: dead letters go to an exactly-once file sink;
-    events pass the keyed first-copy state and a ``foreachBatch`` that writes
-    both sinks under the batch id, so a replayed batch replaces its own output.
+    events pass a ``foreachBatch`` that leaves out what the warehouse holds from earlier
+    batches and writes both sinks under the batch id, so a replayed batch replaces its own output.
     ``table`` names a catalog view through which the warehouse events are queried.
     """
     out = out_dir.rstrip("/")
@@ -66,10 +66,10 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: d
                        f"{out}/_checkpoints/dead_letters", trigger)
     accepted = (classified.where(F.col("reason") == ACCEPTED)
                 .select("line_id", "publish_ts", *normalized_columns()))
-    kept = first_copies(accepted, list(DEDUP_KEY), ["publish_ts", "line_id"])
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        stamped = (new_keys(batch).withColumn("process_ts",
+        passed = earlier_batches(spark, f"{out}/warehouse", batch_id, batch.schema)
+        stamped = (new_copies(batch, passed, DEDUP_KEY, delivery_order()).withColumn("process_ts",
                                     F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
                    .select(*INGEST_COLUMNS))
         stamped.persist()
@@ -81,7 +81,7 @@ def start_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: d
         finally:
             stamped.unpersist()
 
-    q_events = _start(kept.writeStream.foreachBatch(deliver).outputMode("update"),
+    q_events = _start(accepted.writeStream.foreachBatch(deliver).outputMode("append"),
                       "ingest_events", f"{out}/_checkpoints/events", trigger)
     return [q_rejects, q_events]
 

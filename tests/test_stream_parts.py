@@ -16,6 +16,7 @@ EVENTS = [(f"e{i}", kind, "T1", "S1", "Q1", "a", None, None, None, NINE, NINE, N
           for i, kind in enumerate(["session_start", "answer_submit", "store_error"])]
 JOBS = {
     "start_event_dedup": (LANDED_EVENT, EVENTS, read_event_stream),
+    "start_ingest": (EVENT_LINE, LINES, read_line_stream),
 }
 
 
