@@ -40,6 +40,15 @@ def _start(df_writer, name: str, checkpoint: str, trigger: dict | None):
                 .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def _start_parts(rows: DataFrame, part: Callable[[DataFrame], DataFrame], name: str, out: str, folder: str,
+                 trigger: dict | None) -> StreamingQuery:
+    """Write ``part`` of each micro-batch under its batch id: a repeated micro-batch replaces its own
+    part, and readers add all parts up. Nothing is kept between micro-batches, so no row is too late."""
+    return _start(rows.writeStream.outputMode("append")
+                  .foreachBatch(lambda batch, bid: write_batch(part(batch), f"{out}/{folder}", bid)),
+                  name, f"{out}/_checkpoints/{folder}", trigger)
+
+
 def _truncate(ts, width_micros: int):
     return F.timestamp_micros(floor_div(F.unix_micros(ts), width_micros) * F.lit(width_micros))
 
@@ -142,21 +151,18 @@ def read_dedup_horizon(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_reject_monitor(spark: SparkSession, lines: DataFrame, out_dir: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Running count of rejected lines per UTC publish hour and reason. The counts
-    live in the aggregation state; each micro-batch writes the updated counts under
-    its batch id, so late lines update their hour and a restart never double counts."""
+    """Running count of rejected lines per UTC publish hour and reason. Each micro-batch
+    writes its own counts, so late lines still add to their hour and a restart never double counts."""
     out = out_dir.rstrip("/")
-    rejects = classify_lines(lines).where(F.col("reason") != ACCEPTED)
-    counts = (rejects.groupBy(_truncate(F.col("publish_ts"), MICROS_PER_HOUR).alias("publish_hour"),
-                              "reason").agg(F.count(F.lit(1)).alias("rejected")))
-    return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_batch(df, f"{out}/counts", bid)),
-                  "reject_monitor", f"{out}/_checkpoints/counts", trigger)
+    rejects = (classify_lines(lines).where(F.col("reason") != ACCEPTED)
+               .select(_truncate(F.col("publish_ts"), MICROS_PER_HOUR).alias("publish_hour"), "reason"))
+    return _start_parts(rejects, lambda batch: batch.groupBy("publish_hour", "reason").agg(F.count(F.lit(1)).alias("rejected")),
+                        "reject_monitor", out, "counts", trigger)
 
 
 def read_reject_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out_dir.rstrip('/')}/counts"),
-                          ["publish_hour", "reason"])
+    return (read_batches(spark, f"{out_dir.rstrip('/')}/counts").groupBy("publish_hour", "reason")
+            .agg(F.sum("rejected").alias("rejected")))
 
 
 # ---- warehouse event streams ------------------------------------------------------------

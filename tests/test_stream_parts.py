@@ -17,6 +17,7 @@ EVENTS = [(f"e{i}", kind, "T1", "S1", "Q1", "a", None, None, None, NINE, NINE, N
 JOBS = {
     "start_event_dedup": (LANDED_EVENT, EVENTS, read_event_stream),
     "start_ingest": (EVENT_LINE, LINES, read_line_stream),
+    "start_reject_monitor": (EVENT_LINE, LINES, read_line_stream),
 }
 
 
