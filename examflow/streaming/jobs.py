@@ -255,22 +255,21 @@ def read_late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_store_error_counts(spark: SparkSession, deduped: DataFrame, out_dir: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Store failures per test in five-minute event-time windows. No watermark is
-    set, so a late row, however late, still updates its window."""
+    """Store failures per test in five-minute event-time windows. Each micro-batch writes its
+    own counts, so a late row, however late, still adds to its window."""
     out = out_dir.rstrip("/")
-    rows = deduped.where((F.col("event_type") == "store_error") & F.col("event_time").isNotNull())
-    counts = rows.groupBy("test_id", F.window("event_time", "5 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("store_errors"))
-    shaped = counts.select("test_id", F.col("w.start").alias("window_start"),
-                           F.col("w.end").alias("window_end"), "store_errors")
-    return _start(shaped.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_batch(df, f"{out}/store_errors", bid)),
-                  "store_error_counts", f"{out}/_checkpoints/store_errors", trigger)
+    width = 5 * MICROS_PER_MINUTE
+    rows = (deduped.where((F.col("event_type") == "store_error") & F.col("event_time").isNotNull())
+            .select("test_id", _truncate(F.col("event_time"), width).alias("window_start")))
+    return _start_parts(rows, lambda batch: batch.groupBy("test_id", "window_start").agg(F.count(F.lit(1)).alias("store_errors")),
+                        "store_error_counts", out, "store_errors", trigger)
 
 
 def read_store_error_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out_dir.rstrip('/')}/store_errors"),
-                          ["test_id", "window_start"])
+    counts = (read_batches(spark, f"{out_dir.rstrip('/')}/store_errors").groupBy("test_id", "window_start")
+              .agg(F.sum("store_errors").alias("store_errors")))
+    return counts.select("test_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),
+                         "store_errors")
 
 
 def start_active_sessions(spark: SparkSession, deduped: DataFrame, out_dir: str,
