@@ -211,44 +211,36 @@ def start_late_alerts(spark: SparkSession, deduped: DataFrame, out_dir: str,
     """Late submissions per test and hour, judged by the session's earliest stored start or,
     where none is stored, by the payload.
 
-    The state keeps per session its earliest start and, of each submission, only what judges
-    it. A start may arrive after its submissions: each micro-batch writes the late submissions
-    of the sessions it touched anew, and readers take a session's latest row, so counts
-    that were already shown are corrected. No watermark is set, so no row is too late.
-    Submissions without a session id are judged alone and only counted.
+    Each micro-batch writes its sessions' earliest starts and, of each submission, only what judges
+    it. A start may arrive after its submissions: readers judge by all starts so far, so counts
+    that were already shown are corrected, and no row is too late. Submissions without a session
+    id are judged alone and only counted.
     """
     out = out_dir.rstrip("/")
-    has_session = present(F.col("session_id"))
-    submitted = (F.col("event_type").isin(*SUBMISSION_TYPES) & F.col("event_time").isNotNull())
-    timed = deduped.where(F.col("event_time").isNotNull()).select(
-        "session_id", "test_id", "event_time", (F.col("event_type") == "session_start").alias("starts"),
-        submitted.alias("submitted"), late_inline(ttl_minutes).alias("late"),
-        _truncate(F.col("event_time"), MICROS_PER_HOUR).alias("hour_start"))
-    sessions = timed.where(has_session & (F.col("starts") | F.col("submitted"))).groupBy("session_id").agg(
-        F.min(F.when(F.col("starts"), F.col("event_time"))).alias("start"),
-        F.collect_list(F.when(F.col("submitted"), F.struct("test_id", "hour_start", "event_time", "late"))).alias("sent"))
-    judged = sessions.select("session_id", F.expr(f"""
-        transform(filter(sent, s -> coalesce(s.event_time > start + INTERVAL {ttl_minutes} MINUTES, s.late)),
-                  s -> struct(s.test_id, s.hour_start, start is not null as by_start))""").alias("late"))
-    alone = (timed.where(~F.coalesce(has_session, F.lit(False)) & F.col("submitted") & F.col("late"))
-             .groupBy("test_id", "hour_start").agg(F.count(F.lit(1)).alias("n")))
-
-    def sink(df: DataFrame, name: str) -> StreamingQuery:
-        return _start(df.writeStream.outputMode("update")
-                      .foreachBatch(lambda batch, bid: write_batch(batch, f"{out}/late_{name}", bid)),
-                      f"late_{name}", f"{out}/_checkpoints/late_{name}", trigger)
-
-    return [sink(judged, "by_session"), sink(alone, "alone")]
+    has_session = F.coalesce(present(F.col("session_id")), F.lit(False))
+    timed = deduped.where(F.col("event_time").isNotNull())
+    submitted = timed.where(F.col("event_type").isin(*SUBMISSION_TYPES)).select(
+        "session_id", "test_id", _truncate(F.col("event_time"), MICROS_PER_HOUR).alias("hour_start"),
+        (F.col("event_time") - F.make_dt_interval(mins=F.lit(ttl_minutes))).alias("latest_start"), late_inline(ttl_minutes).alias("late"))
+    starts = timed.where(has_session & (F.col("event_type") == "session_start")).select("session_id", "event_time")
+    return [
+        _start_parts(starts, lambda batch: batch.groupBy("session_id").agg(F.min("event_time").alias("start")),
+                     "late_starts", out, "late_starts", trigger),
+        _start_parts(submitted.where(has_session),
+                     lambda batch: batch, "late_by_session", out, "late_by_session", trigger),
+        _start_parts(submitted.where(~has_session & F.col("late")).select("test_id", "hour_start"),
+                     lambda batch: batch.groupBy("test_id", "hour_start").agg(F.count(F.lit(1)).alias("n")),
+                     "late_alone", out, "late_alone", trigger)]
 
 
 def read_late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(test_id, hour_start, late_submissions, by_stored_start) as of the latest micro-batch."""
     out = out_dir.rstrip("/")
-    by_session = (latest_per_key(read_batches(spark, f"{out}/late_by_session"), ["session_id"])
-                  .select(F.inline("late")).groupBy("test_id", "hour_start")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("by_start").alias("by_start")))
-    alone = (latest_per_key(read_batches(spark, f"{out}/late_alone"), ["test_id", "hour_start"])
-             .withColumn("by_start", F.lit(0).cast("long")))
+    starts = read_batches(spark, f"{out}/late_starts").groupBy("session_id").agg(F.min("start").alias("start"))
+    by_session = (read_batches(spark, f"{out}/late_by_session").join(starts, "session_id", "left")
+                  .where(F.coalesce(F.col("start") < F.col("latest_start"), F.col("late")))
+                  .groupBy("test_id", "hour_start").agg(F.count(F.lit(1)).alias("n"), F.count("start").alias("by_start")))
+    alone = read_batches(spark, f"{out}/late_alone").select("test_id", "hour_start", "n", F.lit(0).cast("long").alias("by_start"))
     return by_session.unionByName(alone).groupBy("test_id", "hour_start").agg(
         F.sum("n").alias("late_submissions"), F.sum("by_start").alias("by_stored_start"))
 
