@@ -324,45 +324,46 @@ def bursts_from_buckets(buckets: DataFrame, pairs: DataFrame, ttl_minutes: int =
                     F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions")))
 
 
-def _student_cells(events: DataFrame, ttl_minutes: int):
-    ttl = ttl_minutes * MICROS_PER_MINUTE
-    rows = (events.where(F.col("student_id").isNotNull() & F.col("event_time").isNotNull())
-            .withColumn("_b", floor_div(F.unix_micros(F.col("event_time")), ttl)))
-    buckets = rows.groupBy("student_id", "_b").agg(
+def _student_rows(events: DataFrame, ttl_minutes: int) -> DataFrame:
+    return (events.where(F.col("student_id").isNotNull() & F.col("event_time").isNotNull())
+            .select("student_id", "event_time", "session_id",
+                    floor_div(F.unix_micros(F.col("event_time")), ttl_minutes * MICROS_PER_MINUTE).alias("_b")))
+
+
+def _student_buckets(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("student_id", "_b").agg(
         F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"),
         F.count(F.lit(1)).alias("_n"))
-    pairs = (rows.where(present(F.col("session_id"))).select("student_id", "_b", "session_id")
-             .dropDuplicates(["student_id", "_b", "session_id"]))
-    return buckets, pairs
+
+
+def _student_sessions(rows: DataFrame) -> DataFrame:
+    return rows.where(present(F.col("session_id"))).select("student_id", "_b", "session_id").distinct()
 
 
 def student_bursts(events: DataFrame, ttl_minutes: int = 30) -> DataFrame:
     """Split each student's events into bursts separated by pauses over the TTL
     (batch form of the streaming job)."""
-    buckets, pairs = _student_cells(events, ttl_minutes)
-    return bursts_from_buckets(buckets, pairs, ttl_minutes)
+    rows = _student_rows(events, ttl_minutes)
+    return bursts_from_buckets(_student_buckets(rows), _student_sessions(rows), ttl_minutes)
 
 
 def start_gap_sessions(spark: SparkSession, deduped: DataFrame, out_dir: str,
                        ttl_minutes: int = 30, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Activity bursts per student. The state store keeps, per (student, TTL-wide
+    """Activity bursts per student. Each micro-batch writes, per (student, TTL-wide
     bucket), the first and last event time and the event count, plus the distinct
-    (student, bucket, session) pairs; bursts are assembled from those bucket rows
+    (student, bucket, session) pairs; bursts are assembled from all bucket rows
     when read, so a late event that bridges two bursts merges them."""
     out = out_dir.rstrip("/")
-    buckets, pairs = _student_cells(deduped, ttl_minutes)
-    q_buckets = _start(buckets.writeStream.outputMode("update")
-                       .foreachBatch(lambda df, bid: write_batch(df, f"{out}/buckets", bid)),
-                       "gap_buckets", f"{out}/_checkpoints/buckets", trigger)
-    q_pairs = _start(pairs.writeStream.format("parquet").option("path", f"{out}/pairs")
-                     .outputMode("append"), "gap_pairs", f"{out}/_checkpoints/pairs", trigger)
-    return [q_buckets, q_pairs]
+    rows = _student_rows(deduped, ttl_minutes)
+    return [_start_parts(rows.select("student_id", "_b", "event_time"), _student_buckets, "gap_buckets", out, "buckets", trigger),
+            _start_parts(rows.select("student_id", "_b", "session_id"), _student_sessions, "gap_pairs", out, "pairs", trigger)]
 
 
 def read_gap_sessions(spark: SparkSession, out_dir: str, ttl_minutes: int = 30) -> DataFrame:
     out = out_dir.rstrip("/")
-    buckets = latest_per_key(read_batches(spark, f"{out}/buckets"), ["student_id", "_b"])
-    return bursts_from_buckets(buckets, spark.read.parquet(f"{out}/pairs"), ttl_minutes)
+    buckets = read_batches(spark, f"{out}/buckets").groupBy("student_id", "_b").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_n").alias("_n"))
+    return bursts_from_buckets(buckets, read_batches(spark, f"{out}/pairs").drop(BATCH), ttl_minutes)
 
 
 # ---- refresh of the reporting views -----------------------------------------------------

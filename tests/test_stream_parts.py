@@ -20,6 +20,7 @@ JOBS = {
     "start_reject_monitor": (EVENT_LINE, LINES, read_line_stream),
     "start_store_error_counts": (LANDED_EVENT, EVENTS, read_event_stream),
     "start_late_alerts": (LANDED_EVENT, EVENTS, read_event_stream),
+    "start_gap_sessions": (LANDED_EVENT, EVENTS, read_event_stream),
 }
 
 
