@@ -370,6 +370,8 @@ def read_gap_sessions(spark: SparkSession, out_dir: str, ttl_minutes: int = 30)
 
 VIEW_KEYS = {"session_summary": ["session_id"], "question_summary": ["test_id", "question_id"],
              "test_summary": ["test_id"]}
+EARLIEST = ("test_id", "student_id", "session_start_time", "first_seen_ts")
+LATEST = ("session_end_time", "effective_session_end_time", "last_seen_ts")
 
 
 def _test_measures(deduped: DataFrame) -> DataFrame:
@@ -382,36 +384,47 @@ def _test_measures(deduped: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_seen_ts"))
 
 
+def _merged(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``fresh`` with what ``stored`` holds of their keys: times and ids are
+    narrowed or widened, counts added up."""
+    def both(name: str) -> Column:
+        total = F.min(name) if name in EARLIEST else F.max(name) if name in LATEST else F.sum(name)
+        if name == "effective_session_end_time":  # an end marker counts before any later event
+            total = F.coalesce(F.max("session_end_time"), total)
+        return total.alias(name)
+
+    rows = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+    return (rows.groupBy(*keys).agg(*[both(c) for c in fresh.columns if c not in keys], F.max("_fresh").alias("_fresh"))
+            .where("_fresh").select(*fresh.columns))
+
+
 def start_view_refresh(spark: SparkSession, deduped: DataFrame, out_dir: str,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Keep the session, question and test summaries current from the stream of
     de-duplicated events (see ``start_event_dedup``).
 
-    The summaries are streaming aggregations: their partial aggregates live in the
-    state store, so each micro-batch updates only the keys it touches and never
-    rereads earlier events. Distinct sessions and students per test come from
-    de-duplicated (test, session) and (test, student) pairs, counted per test.
-    Each micro-batch writes its updated rows under its batch id; readers take the
-    latest row per key.
+    Each micro-batch summarises its own events, merges them with the stored rows of the keys it
+    touches, and writes the result under its batch id; earlier events are never read again.
+    Readers take the latest row per key. Distinct sessions and students per test are counted
+    from the (test, session) and (test, student) pairs of each micro-batch.
     """
     out = out_dir.rstrip("/")
-    sid = F.col("session_id")
 
-    def sink(df: DataFrame, name: str) -> StreamingQuery:
-        return _start(df.writeStream.outputMode("update")
-                      .foreachBatch(lambda batch, bid: write_batch(batch, f"{out}/{name}", bid)),
+    def refresh(summary: Callable[[DataFrame], DataFrame], name: str, keys: list[str]) -> StreamingQuery:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            fresh = summary(batch)
+            stored = earlier_batches(spark, f"{out}/{name}", batch_id, fresh.withColumn(BATCH, F.lit(0)).schema)
+            write_batch(_merged(latest_per_key(stored, keys), fresh, keys), f"{out}/{name}", batch_id)
+        return _start(deduped.writeStream.foreachBatch(write).outputMode("append"),
                       f"refresh_{name}", f"{out}/_checkpoints/{name}", trigger)
 
-    sessions = (deduped.where(present(sid)).dropDuplicates(["test_id", "session_id"])
-                .groupBy("test_id").agg(F.count(F.lit(1)).alias("sessions")))
-    students = (deduped.where(F.col("student_id").isNotNull())
-                .dropDuplicates(["test_id", "student_id"])
-                .groupBy("test_id").agg(F.count(F.lit(1)).alias("students")))
-    return [sink(views.session_summary(deduped), "session_summary"),
-            sink(views.question_summary(deduped), "question_summary"),
-            sink(_test_measures(deduped), "test_measures"),
-            sink(sessions, "test_sessions"),
-            sink(students, "test_students")]
+    return [refresh(views.session_summary, "session_summary", VIEW_KEYS["session_summary"]),
+            refresh(views.question_measures, "question_summary", VIEW_KEYS["question_summary"]),
+            refresh(_test_measures, "test_measures", VIEW_KEYS["test_summary"]),
+            _start_parts(deduped.where(present(F.col("session_id"))).select("test_id", "session_id"), DataFrame.distinct,
+                         "refresh_test_sessions", out, "test_sessions", trigger),
+            _start_parts(deduped.where(F.col("student_id").isNotNull()).select("test_id", "student_id"), DataFrame.distinct,
+                         "refresh_test_students", out, "test_students", trigger)]
 
 
 def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
@@ -431,13 +444,14 @@ def start_refresh_views(spark: SparkSession, events: DataFrame, out_dir: str,
 def read_refreshed_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:
     """The current rows of one refreshed summary."""
     out = out_dir.rstrip("/")
-    if view != "test_summary":
+    if view == "session_summary":
         return latest_per_key(read_batches(spark, f"{out}/{view}"), VIEW_KEYS[view])
+    if view == "question_summary":
+        return views.question_rates(latest_per_key(read_batches(spark, f"{out}/{view}"), VIEW_KEYS[view]))
     base = latest_per_key(read_batches(spark, f"{out}/test_measures"), ["test_id"])
-    sessions = latest_per_key(read_batches(spark, f"{out}/test_sessions"), ["test_id"]) \
-        .withColumnRenamed("test_id", "_ts")
-    students = latest_per_key(read_batches(spark, f"{out}/test_students"), ["test_id"]) \
-        .withColumnRenamed("test_id", "_tt")
+    sessions, students = (read_batches(spark, f"{out}/test_{name}").groupBy(F.col("test_id").alias(key))
+                          .agg(F.count_distinct(counted).alias(name))
+                          for name, counted, key in (("sessions", "session_id", "_ts"), ("students", "student_id", "_tt")))
     joined = (base.join(sessions, base["test_id"].eqNullSafe(F.col("_ts")), "left")
               .join(students, base["test_id"].eqNullSafe(F.col("_tt")), "left"))
     zero = F.lit(0).cast("long")

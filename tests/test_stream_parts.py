@@ -21,6 +21,7 @@ JOBS = {
     "start_store_error_counts": (LANDED_EVENT, EVENTS, read_event_stream),
     "start_late_alerts": (LANDED_EVENT, EVENTS, read_event_stream),
     "start_gap_sessions": (LANDED_EVENT, EVENTS, read_event_stream),
+    "start_view_refresh": (LANDED_EVENT, EVENTS, read_event_stream),
 }
 
 
