@@ -215,6 +215,7 @@ def pack_shard(sizes: np.ndarray, index: Bm25Index, window: int = WINDOW) -> lis
 def _packed(ids: pa.Array, texts: pa.Array, known: Frequencies, folder: str, first_sequence: int,
             window: int) -> tuple[pa.RecordBatch, int]:
     tokens, counts = encode_texts(texts, tokenizer(folder))
+    pa.default_memory_pool().release_unused()  # the words of the shard, before its index takes as much again
     before = np.cumsum(counts) - counts
     tokens = np.insert(tokens, before + counts, END_ID).astype("<u4")
     before, counts = before + np.arange(len(counts)), counts + 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+PART_BYTES = 1 << 20
 WORDS_PER_SHINGLE = 5
 _U = np.uint64
 #: A random odd factor for each byte position of a word, the same in every process.
@@ -22,8 +23,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def word_hashes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts in a row, and how many words each text has."""
+def word_hashes(texts: pa.LargeStringArray, part_bytes: int = PART_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts in a row, and how many words each text has.
+
+    Hashing takes some 50 bytes of memory per letter, so texts are hashed about ``part_bytes`` at a time.
+    """
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    cuts = np.searchsorted(ends, np.arange(int(ends[0]), int(ends[-1]), part_bytes)) if len(texts) else []
+    bounds = np.unique([0, *cuts, len(texts)])
+    parts = [_hashes_of_part(texts.slice(a, b - a)) for a, b in zip(bounds, bounds[1:])] or [_hashes_of_part(texts)]
+    return np.concatenate([hashes for hashes, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+
+def _hashes_of_part(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
     if low == high:
