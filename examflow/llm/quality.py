@@ -18,6 +18,8 @@ from examflow.llm.toxicity import held_out
 BUCKETS = 1 << 18
 #: The threshold is a multiple of one in so many.
 SCORE_STEPS = 1_000
+#: Most labelled documents whose ids are sent to every executor, so that no text is shuffled to meet its label.
+MAX_SENT_IDS = 4_000_000
 #: Used when no good or no bad document is left to set it on.
 THRESHOLD = -0.1
 
@@ -50,9 +52,14 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 and doc_id is not null").filter(~held_out(F.col("doc_id"))).select("doc_id").distinct()
 
 
+def sent(labelled: DataFrame) -> DataFrame:
+    """``labelled``, one row per document, to join with texts: broadcast up to ``MAX_SENT_IDS`` rows."""
+    return F.broadcast(labelled) if labelled.count() <= MAX_SENT_IDS else labelled
+
+
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """log(p_trusted / p_corpus) per bucket, with one added to each count; zeros without trusted text."""
-    flagged = docs.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
+    flagged = docs.join(sent(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = (with_ngrams(flagged).select("trusted", F.explode(F.concat("_ones", "_twos")).alias("ngram"))
               .select("trusted", bucket_of(F.col("ngram"), buckets).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("trusted")))
@@ -122,7 +129,7 @@ def fitted_threshold(docs: DataFrame, labels: DataFrame, weights: list[float]) -
     labelled documents that are not kept aside count, added up by score."""
     judged = labels.filter("doc_id is not null").filter(~kept_aside(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = judged.filter((F.col("quality") == 0) | ((F.col("quality") == 1) & held_out(F.col("doc_id"))))
-    scores = stored(quality_verdicts(docs.select("doc_id", "text").join(chosen, "doc_id"), weights)
+    scores = stored(quality_verdicts(docs.select("doc_id", "text").join(sent(chosen), "doc_id"), weights)
                     .select("base_failed", "score", "quality"), "label-scores")
     steps = (scores.filter(~F.col("base_failed")).groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"))
              .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))

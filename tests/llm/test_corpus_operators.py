@@ -316,3 +316,14 @@ def test_quality_learns_from_every_trusted_label(spark):
     labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
     learned = labels.filter(~quality.held_out(labels["doc_id"])).count()
     assert quality.trusted_ids(labels).count() == learned > 20_000
+
+
+def test_texts_are_not_shuffled_to_meet_their_labels(spark):
+    texts = spark.range(1_000).selectExpr("id doc_id", "repeat('word ', 50) text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = texts.join(quality.sent(spark.range(9).selectExpr("id doc_id")), "doc_id", "left")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
