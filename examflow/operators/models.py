@@ -46,7 +46,8 @@ def calibrate_difficulty(events: DataFrame, questions: DataFrame | None = None,
     no difficulty changed by more than ``tolerance``; ``converged`` is false if
     ``max_iterations`` came first.
 
-    Returns (questions, students). With ``questions``, a bank table, its questions without a
+    Returns (questions, students), the students with their number of first answers and the share
+    answered correctly. With ``questions``, a bank table, its questions without a
     first answer are added with 0 answers and no difficulty.
     """
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -86,6 +87,7 @@ def calibrate_difficulty(events: DataFrame, questions: DataFrame | None = None,
         converged = max(of_b["change"], abs(common)) <= tolerance
     counts = y.groupBy(*QUESTION).agg(F.count(F.lit(1)).alias("answers"),
                                       (1 - F.avg("y")).alias("wrong_rate"))
+    answered = y.groupBy("student_id").agg(F.count(F.lit(1)).alias("answers"), F.avg("y").alias("correct_share"))
     fitted = b.join(counts, list(QUESTION))
     if questions is not None:
         bank = questions.select(*QUESTION).where(F.col("test_id").isNotNull() & present(F.col("question_id"))).distinct()
@@ -93,7 +95,7 @@ def calibrate_difficulty(events: DataFrame, questions: DataFrame | None = None,
     return fitted.select(
         *QUESTION, F.coalesce("answers", F.lit(0).cast("long")).alias("answers"), "wrong_rate", "difficulty",
         F.col("se").alias("difficulty_se"), F.lit(iterations).alias("iterations"),
-        F.lit(converged).alias("converged")), theta
+        F.lit(converged).alias("converged")), theta.join(answered, "student_id")
 
 
 def question_features(events: DataFrame, questions: DataFrame) -> DataFrame:
