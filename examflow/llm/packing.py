@@ -31,7 +31,9 @@ END_ID = 1
 #: A shard ends with the document that takes it past so many characters.
 SHARD_CHARS = 12_000_000
 #: Characters whose words are looked up at once where texts don't depend on each other.
-PART_CHARS = 2_000_000
+PART_CHARS = 8_000_000
+#: Characters of all texts for each range of word hashes that one task counts.
+RANGE_CHARS = 50_000_000
 #: The vocabulary's pre-tokenization pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space before a space or line feed: where such texts may be cut depends on more context.
@@ -44,6 +46,8 @@ STOP_SHARE = 0.1
 MAX_WORDS = 16_000_000
 #: Words by which documents are sorted, the first one first.
 ROUTE_WORDS = 3
+#: Neighbours of a text that are sorted at first.
+NEAREST = 16
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -66,14 +70,19 @@ class Tokenizer:
         self.bytes[50256] = len("<|endoftext|>")
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
-    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and where in them each word starts and how many it has."""
-        joinable = pc.match_substring_regex(words, JOINABLE).to_numpy(zero_copy_only=False)
+        offsets, data = letters(words)
+        first, last = data[offsets[:-1]], data[offsets[1:] - 1]
+        joinable = ((first == 32) | (first == 10)) & (last > 32) & (last < 127)
+        wide = np.flatnonzero(last > 127)
+        joinable[wide] = pc.match_substring_regex(words.take(pa.array(wide)), JOINABLE).to_numpy(zero_copy_only=False)
         row = words.filter(pa.array(joinable))
-        ids = self.encode("".join(row.to_pylist()))
-        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(pc.binary_length(row)), "right")
+        ends, text = letters(row)
+        ids = self.encode(str(text, "utf-8"))
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), ends[1:], "right")
         others = [self.encode(word) for word in words.filter(pa.array(~joinable)).to_pylist()]
         sizes = np.zeros(len(words), np.int64)
         sizes[joinable] = np.diff(ends, prepend=0)
@@ -89,45 +98,74 @@ def tokenizer(folder: str) -> Tokenizer:
     return Tokenizer(folder)
 
 
-def encode_texts(texts: pa.Array, encoder: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in one array, and each text's token count.
+def letters(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts and the last one ends, and the bytes of them all."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return offsets - offsets[0], np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
 
-    A token never reaches over a change from visible character to white space, so a text may
-    be encoded word by word, each with the white space before it. Every distinct word of the
-    shard is encoded once. Texts with uneven white space count as one word.
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all runs with these starts and sizes, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (ends - sizes), sizes)
+
+
+@dataclass
+class CutTexts:
+    """Texts as numbers of their distinct words, each word with the white space before it.
+
+    Texts with uneven white space count as one word.
     """
-    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-    uneven = pc.match_substring_regex(texts, UNEVEN_SPACE)
-    plain = pc.if_else(uneven, nothing, texts)
-    split = pc.split_pattern(pc.replace_substring(plain, "\n", " \n"), " ")
-    first = np.zeros(len(split.flatten()), bool)
-    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    first[np.cumsum(counts) - counts] = True
-    flat = split.flatten()
-    led = pc.or_(pa.array(first), pc.starts_with(flat, "\n"))
-    coded = pc.binary_join_element_wise(pc.if_else(led, nothing, space), flat, nothing).dictionary_encode()
-    table, starts, sizes = encoder.encode_words(coded.dictionary)
-    codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    odd = np.flatnonzero(uneven.to_numpy(zero_copy_only=False))
-    whole = [encoder.encode(texts[int(i)].as_py()) for i in odd]
-    codes[np.cumsum(counts)[odd] - 1] = len(sizes) + np.arange(len(odd))
-    more = np.array(list(map(len, whole)), np.int64)
-    starts = np.concatenate([starts, len(table) + np.cumsum(more) - more])
-    sizes, table = np.concatenate([sizes, more]), np.concatenate([table, *whole])
-    lengths = sizes[codes]
-    ends = np.cumsum(lengths)
-    ids = table[np.arange(int(lengths.sum())) + np.repeat(starts[codes] - (ends - lengths), lengths)]
-    return ids, np.bincount(owner, lengths, len(texts)).astype(np.int64)
-
-
-def held_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of all texts, and each pair of a text and a word it holds, with its count."""
+
+    words: pa.LargeStringArray
+    codes: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.LargeStringArray) -> CutTexts:
+        offsets, data = letters(texts)
+        first = np.append((data == 32) | (data == 10), True)
+        for i in np.flatnonzero(pc.match_substring_regex(texts, UNEVEN_SPACE).to_numpy(zero_copy_only=False)):
+            first[offsets[i]:offsets[i + 1]] = False
+        first[offsets] = True
+        bounds = np.flatnonzero(first)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        return cls(words.dictionary, words.indices.to_numpy(), np.diff(np.searchsorted(bounds, offsets)), np.diff(offsets))
+
+    def encoded(self, encoder: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one array, and each text's token count.
+
+        A token never reaches over a change from visible character to white space, so a text
+        may be encoded word by word, and every distinct word once.
+        """
+        table, starts, sizes = encoder.encode_words(self.words)
+        lengths = sizes[self.codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(self.counts)])]
+        return table[runs(starts[self.codes], lengths)], np.diff(ends)
+
+    def held(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of the distinct words without white space, and each pair of a text and
+        a word it holds, with its count."""
+        hashes, n = word_hashes(self.words)
+        words, places = np.unique(hashes.view(np.int64), return_inverse=True)
+        width, n_here = max(len(words), 1), n[self.codes]
+        text = np.repeat(np.repeat(np.arange(len(self.counts)) * width, self.counts), n_here)
+        pair, tf = np.unique(text + places[runs((np.cumsum(n) - n)[self.codes], n_here)], return_counts=True)
+        return words, pair // width, pair % width, tf
+
+
+def held_words(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and the hash of a word it holds, in order."""
     hashes, counts = word_hashes(texts)
-    words, codes = np.unique(hashes.view(np.int64), return_inverse=True)
-    width = max(len(words), 1)
-    pair, tf = np.unique(np.repeat(np.arange(len(texts)), counts) * width + codes, return_counts=True)
-    return words, pair // width, pair % width, tf
+    hashes, ends = hashes.view(np.int64), np.cumsum(counts)
+    for start, end in zip((ends - counts).tolist(), ends.tolist()):
+        hashes[start:end].sort()
+    first = np.ones(len(hashes) + 1, bool)
+    first[1:-1] = hashes[1:] != hashes[:-1]
+    first[ends] = True
+    first = np.flatnonzero(first)
+    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(first, ends), prepend=0)), hashes[first[:-1]]
 
 
 @dataclass
@@ -143,7 +181,9 @@ class Frequencies:
     def of(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
             return np.full(len(words), self.rest)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        order = np.argsort(words)  # neighbours in the table are found faster one after the other
+        at = np.empty(len(words), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.words, words[order]), len(self.words) - 1)
         return np.where(self.words[at] == words, self.counts[at], self.rest)
 
 
@@ -153,28 +193,41 @@ class Bm25Index:
     Words weigh by their frequency in the whole corpus, texts by their bytes.
     """
 
-    def __init__(self, texts: pa.Array, known: Frequencies, k1: float = 1.2, b: float = 0.75):
-        words, text, word, tf = held_words(texts)
-        n_texts, df = len(texts), known.of(words)
+    def __init__(self, texts: CutTexts, known: Frequencies, k1: float = 1.2, b: float = 0.75):
+        words, text, word, tf = texts.held()
+        n_texts, df = len(texts.sizes), known.of(words)
         idf = np.log((known.n_texts - df + 0.5) / (df + 0.5))
         useful = ((np.bincount(word, minlength=len(words)) > 1) & (df <= max(2, STOP_SHARE * known.n_texts)) & (idf > 0))[word]
         text, word, tf = text[useful], word[useful], tf[useful]
-        norm = k1 * (1 - b + b * pc.binary_length(texts).to_numpy(zero_copy_only=False) / max(known.mean_size, 1))
+        norm = k1 * (1 - b + b * texts.sizes / max(known.mean_size, 1))
         weight = idf[word] * tf * (k1 + 1) / (tf + norm[text])
-        self.n_texts, self.words = n_texts, word
+        self.n_texts, self.n_left_out, self.words = n_texts, 0, word
         self.first = np.searchsorted(text, np.arange(n_texts + 1))
-        by_word = np.argsort(word, kind="stable")
-        self.texts, self.weights = text[by_word], weight[by_word].astype(np.float32)
-        self.post = np.searchsorted(word[by_word], np.arange(len(words) + 1))
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All texts of the shard by falling score for the words of ``seed``; ties by position."""
+        by_word = np.argsort(word * n_texts + text)
+        self.texts, self.weights = text[by_word], weight[by_word].astype(np.float32).astype(np.float64)
+        self.post = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))])
+
+    def leave_out(self, used: np.ndarray) -> None:
+        """Shortens the index by the texts that are used."""
+        kept = ~used[self.texts]
+        self.post = np.concatenate([[0], np.cumsum(kept)])[self.post]
+        self.texts, self.weights = self.texts[kept], self.weights[kept]
+        self.n_left_out = int(used.sum())
+
+    def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
+        """The texts of the shard that are not ``used``, by falling score for the words of ``seed``;
+        ties by position."""
+        if used.sum() - self.n_left_out > self.n_texts / 16:
+            self.leave_out(used)
         words = self.words[self.first[seed]:self.first[seed + 1]]
-        low, size = self.post[words], self.post[words + 1] - self.post[words]
-        at = np.arange(int(size.sum())) + np.repeat(low - (np.cumsum(size) - size), size)
+        at = runs(self.post[words], self.post[words + 1] - self.post[words])
         score = np.bincount(self.texts[at], self.weights[at], self.n_texts)
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        score[used] = 0
+        # A window rarely takes more than the best few, so the others are sorted when asked for.
+        least = np.partition(score, -NEAREST)[-NEAREST] if self.n_texts > NEAREST else 0
+        for part in (lambda: (score >= least) & (score > 0)), (lambda: (score < least) & (score > 0)):
+            found = np.flatnonzero(part())
+            yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def pack_shard(sizes: np.ndarray, index: Bm25Index, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -190,13 +243,13 @@ def pack_shard(sizes: np.ndarray, index: Bm25Index, window: int = WINDOW) -> lis
     text, start = -1, 0
     while left:
         if text < 0:
-            text = next((int(t) for t in order if not used[t]), -1)
+            text = next((t for t in order if not used[t]), -1)
             if text < 0:
                 while used[next_unused]:
                     next_unused += 1
                 text = next_unused
                 if offset == 0:
-                    order = iter(index.neighbours(text))
+                    order = index.neighbours(text, used)
             used[text], start = True, 0
         if offset == 0:
             room = window if left >= window else 1 << (left.bit_length() - 1)
@@ -208,18 +261,19 @@ def pack_shard(sizes: np.ndarray, index: Bm25Index, window: int = WINDOW) -> lis
         if start == sizes[text]:
             text = -1
         elif offset == 0 and sizes[text] - start < window:
-            order = iter(index.neighbours(text))
+            order = index.neighbours(text, used)
     return pieces
 
 
 def _packed(ids: pa.Array, texts: pa.Array, known: Frequencies, folder: str, first_sequence: int,
             window: int) -> tuple[pa.RecordBatch, int]:
-    tokens, counts = encode_texts(texts, tokenizer(folder))
+    cut = CutTexts.of(texts)
+    tokens, counts = cut.encoded(tokenizer(folder))
     pa.default_memory_pool().release_unused()  # the words of the shard, before its index takes as much again
     before = np.cumsum(counts) - counts
     tokens = np.insert(tokens, before + counts, END_ID).astype("<u4")
     before, counts = before + np.arange(len(counts)), counts + 1
-    pieces = np.array(pack_shard(counts, Bm25Index(texts, known), window), np.int64).reshape(-1, 5)
+    pieces = np.array(pack_shard(counts, Bm25Index(cut, known), window), np.int64).reshape(-1, 5)
     text, start, length, sequence, offset = pieces.T
     at = before[text] + start
     sums = np.fromiter((zlib.crc32(tokens[a:b]) for a, b in zip(at, at + length)), np.int64, len(at))
@@ -255,14 +309,31 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.
 
 
 def word_frequencies(docs: DataFrame, n_texts: int, mean_size: float) -> Frequencies:
-    """The number of texts that hold each word, over all of ``docs``."""
+    """The number of texts that hold each word, over all of ``docs``.
+
+    Words are shuffled in packed lists, one for each range of hashes: a row for every word
+    would take longer than to count it.
+    """
+    n_ranges = int(n_texts * mean_size / RANGE_CHARS) + 1
+    bounds = np.array([i * 2 ** 64 // n_ranges - 2 ** 63 for i in range(1, n_ranges)], np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _shards(batches, PART_CHARS):
-            words, _, word, _ = held_words(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(word, minlength=len(words)))], ["word", "n"])
-
-    counts = stored(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
-                    .agg(F.sum("n").alias("n")).filter("n > 1"), "word-frequencies")
+            words, n = np.unique(held_words(texts)[1], return_counts=True)
+            cuts = np.searchsorted(words, bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(range(n_ranges), pa.int32()), *(pa.array(
+                [part.tobytes() for part in np.split(column, cuts)], pa.binary()) for column in (words, n))], ["range", "words", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = [(words, n) for batch in batches for words, n in zip(batch["words"].to_pylist(), batch["n"].to_pylist())]
+        words, n = (np.frombuffer(b"".join(column), np.int64) for column in zip(*lists)) if lists else np.zeros((2, 0), np.int64)
+        order = np.argsort(words)
+        words, first = np.unique(words[order], return_index=True)
+        n = np.add.reduceat(n[order], first) if len(first) else n
+        yield pa.RecordBatch.from_arrays([pa.array(words[n > 1]), pa.array(n[n > 1])], ["word", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "range int, words binary, n binary")
+                    .repartitionById(n_ranges, F.col("range")).mapInArrow(add, "word long, n long"), "word-frequencies")
     least, listed = 2, 0
     for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         listed += row["count"]
@@ -278,16 +349,20 @@ def word_frequencies(docs: DataFrame, n_texts: int, mean_size: float) -> Frequen
 def route_keys(texts: pa.Array, known: Frequencies, least: float) -> np.ndarray:
     """Per text, its rarest words that at least ``least`` texts hold, then its most frequent
     other shared words, as numbers to sort by."""
-    words, text, word, _ = held_words(texts)
+    text, hashes = held_words(texts)
+    coded = pa.array(hashes).dictionary_encode()
+    words, word = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     df = known.of(words)
-    fits = ((df > known.rest) & (df <= max(2, STOP_SHARE * known.n_texts)))[word]
-    text, word = text[fits], word[fits]
-    order = np.lexsort((word, np.where(df >= least, df - known.n_texts - 1, -df)[word], text))
-    text, word = text[order], word[order]
+    fits = (df > known.rest) & (df <= max(2, STOP_SHARE * known.n_texts))
+    order = np.lexsort((words, np.where(df >= least, df - known.n_texts - 1, -df)))
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    fits = fits[word]
+    text, rank = np.divmod(np.sort(text[fits] * len(words) + rank[word[fits]]), max(len(words), 1))
     place = np.arange(len(text)) - np.searchsorted(text, text)
     keys = np.zeros((len(texts), ROUTE_WORDS), np.int64)
     first = place < ROUTE_WORDS
-    keys[text[first], place[first]] = words[word[first]]
+    keys[text[first], place[first]] = words[order[rank[first]]]
     return keys
 
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 17
 WORDS_PER_SHINGLE = 5
 _U = np.uint64
 #: A random odd factor for each byte position of a word, the same in every process.
 _FACTORS = np.random.default_rng(20240229).integers(1, 2 ** 63, 1 << 16, dtype=np.uint64) * _U(2) + _U(1)
 _STEP = _U(0x9E3779B97F4A7C15)
-#: A-Z to lower case.
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
+#: The number that stands for each byte: A-Z as a-z, white space as 0.
+_LETTERS = np.array([0 if b == 32 or 9 <= b <= 13 else b + 33 if 65 <= b <= 90 else b + 1 for b in range(256)], np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -41,19 +40,23 @@ def _hashes_of_part(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]
     if low == high:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     data, offsets = np.frombuffer(texts.buffers()[2], np.uint8)[low:high], offsets - low
-    visible = ~_SPACE[data]
-    start = visible.copy()
-    start[1:] &= ~visible[:-1]
-    first = offsets[:-1][offsets[:-1] < offsets[1:]]
-    start[first] = visible[first]
-    starts = np.flatnonzero(start)
-    letters = _LOWER[data[visible]].astype(np.uint64) + _U(1)
-    begins = np.cumsum(visible)[starts] - 1
-    sizes = np.diff(begins, append=len(letters))
-    place = np.arange(len(letters)) - np.repeat(begins, sizes)
-    factor = _FACTORS[place & 0xFFFF] * ((place >> 16).astype(np.uint64) * _U(2) + _U(1))
-    hashes = np.add.reduceat(letters * factor, begins) if len(begins) else np.zeros(0, np.uint64)
-    return mixed(hashes + sizes.astype(np.uint64)), np.diff(np.searchsorted(starts, offsets))
+    letters = _LETTERS[data]
+    edge = np.zeros(len(data) + 1, bool)  # where white space and words meet, and where texts do
+    visible = letters != 0
+    edge[1:-1] = visible[1:] != visible[:-1]
+    edge[offsets] = True
+    edges = np.flatnonzero(edge)
+    words = np.flatnonzero(visible[edges[:-1]])
+    starts, lengths = edges[:-1], np.diff(edges)
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    if lengths.max() <= len(_FACTORS):
+        letters *= _FACTORS[place]
+    else:
+        letters *= _FACTORS[place & 0xFFFF] * ((place >> 16).astype(np.uint64) * _U(2) + _U(1))
+    starts, lengths = starts[words], lengths[words]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters)])
+    hashes = sums[starts + lengths] - sums[starts]
+    return mixed(hashes + lengths.astype(np.uint64)), np.diff(np.searchsorted(starts, offsets))
 
 
 def shingle_sets(texts: pa.LargeStringArray) -> list[np.ndarray]:

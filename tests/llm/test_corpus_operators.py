@@ -8,6 +8,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from examflow.llm import (exact_dedup, line_dedup, mixing, near_dedup, packing, quality, secrets, sharding,
@@ -312,6 +314,30 @@ def test_related_documents_share_a_window_wherever_they_are_stored(spark):
     assert sum(bool(windows[i] & windows[i + 40]) for i in range(40)) >= 32
 
 
+def test_words_are_counted_over_all_texts_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_CHARS", 2_000)
+    texts = [" ".join(f"W{(i * j) % 61}" for j in range(1, 40)) for i in range(90)] + [None, "", " \n"]
+    df = spark.createDataFrame(spark.sparkContext.parallelize([(t,) for t in texts], 3), "text string")
+    known = packing.word_frequencies(df, len(texts), sum(len(t or "") for t in texts) / len(texts))
+    holding = Counter(w for t in texts for w in set((t or "").split()))
+    words = sorted(w for w, n in holding.items() if n > 1)
+    hashes, _ = packing.word_hashes(pa.array(words, pa.large_string()))
+    assert known.of(hashes.view("int64")).tolist() == [holding[w] for w in words] and len(known.words) == len(words)
+
+
+def test_index_encodes_each_word_once_and_drops_used_texts():
+    texts = pa.array([" ".join(f"s{i % 9}w{(5 * j + i) % 40}" for j in range(30)) for i in range(90)], pa.large_string())
+    cut = packing.CutTexts.of(texts)
+    assert len(cut.words) == len(set(cut.words.to_pylist())) < len(cut.codes) == 90 * 30
+    words, text, word, _ = cut.held()
+    known = packing.Frequencies(words, np.bincount(word), 1, 900, 100)
+    index, used = packing.Bm25Index(cut, known), np.zeros(90, bool)
+    before, size = list(index.neighbours(4, used)), len(index.texts)
+    used[::2] = True
+    assert list(index.neighbours(4, used)) == [t for t in before if t % 2] != []
+    assert len(index.texts) < 0.6 * size
+
+
 def test_quality_learns_from_every_trusted_label(spark):
     labels = spark.range(30_000).selectExpr("id as doc_id", "1 as quality")
     learned = labels.filter(~quality.held_out(labels["doc_id"])).count()
